@@ -1,8 +1,97 @@
-"""DuckDB SQL stating the expected result of jobs SQL can express; used by
-the tests to check the Spark jobs.  Filled in per module."""
+"""DuckDB SQL stating what the jobs over raw spots and layouts return.
+
+Each ``.sql`` file in ``airtime/operators/sql`` computes one job's result
+over the raw tables registered as views under their own names.  Files
+refer to one another with ``{{name}}`` (inlined as a subquery), to the
+clean spot table as ``spots``, and to the parsing rules with
+``{{measure:col}}``, ``{{junk:col}}`` and ``{{json_object:col}}``.  The
+tests compare each job with its SQL."""
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
+SQL_DIR = Path(__file__).parent / "operators" / "sql"
+NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+# Job name -> SQL file computing its result (jobs that share a result).
+ALIASES = {
+    "refresh_rollup_views": "all_rollups",
+    "stream_spot_ingest": "clean_spot_logs",
+    "stream_daily_rollups": "daily_totals",
+    "stream_config_changes": "apply_config_changes",
+}
+
+
+def _stripped(col: str) -> str:
+    return f"regexp_replace(regexp_replace({col}, '[$,]', '', 'g'), '^\\s+|\\s+$', '', 'g')"
+
+
+def measure_sql(col: str) -> str:
+    s = _stripped(col)
+    return (f"coalesce(CASE WHEN regexp_full_match({s}, '{NUMBER}') "
+            f"THEN TRY_CAST({s} AS DECIMAL(18,4)) END, CAST(0 AS DECIMAL(18,4)))")
+
+
+def junk_sql(col: str) -> str:
+    s = _stripped(col)
+    valid = (f"coalesce(regexp_full_match({s}, '{NUMBER}') AND "
+             f"TRY_CAST({s} AS DECIMAL(18,4)) IS NOT NULL, false)")
+    return f"(coalesce(regexp_replace({col}, '^\\s+|\\s+$', '', 'g') <> '', false) AND NOT {valid})"
+
+
+def json_object_sql(col: str) -> str:
+    return (f"(CASE WHEN {col} IS NOT NULL AND json_valid({col}) "
+            f"THEN json_type({col}) = 'OBJECT' ELSE false END)")
+
+
+def _raw(name: str) -> str:
+    return (SQL_DIR / f"{name}.sql").read_text()
+
+
+def _expand(sql: str, params: dict[str, str]) -> str:
+    def repl(m: re.Match) -> str:
+        token = m.group(1)
+        if ":" in token:
+            kind, col = token.split(":", 1)
+            return {"measure": measure_sql, "junk": junk_sql,
+                    "json_object": json_object_sql}[kind](col)
+        if token in params:
+            return params[token]
+        return _expand(_raw(token), params)
+    return re.sub(r"\{\{([a-z_:]+)\}\}", repl, sql)
+
+
+def _clean_with_text() -> str:
+    clean = _raw("clean_spots").replace(
+        "  ingested_at\nFROM", "  ingested_at, spot_date, cost, raw_impressions, raw_responses,"
+        " sale, action_revenue\nFROM")
+    clean = clean.replace("{{measure:impressions}}", "{{measure:raw_impressions}}")
+    clean = clean.replace("{{measure:responses}}", "{{measure:raw_responses}}")
+    clean = clean.replace("SELECT *, regexp_replace", "SELECT *, impressions AS raw_impressions, "
+                          "responses AS raw_responses, regexp_replace")
+    return clean
+
+
+def job_sql(name: str, **params: str) -> str:
+    """Complete DuckDB SQL for one job."""
+    target = ALIASES.get(name, name)
+    params.setdefault("change_filter", "")
+    params["clean_spots_with_text"] = _expand(_clean_with_text(), params)
+    body = _expand(_raw(target), params)
+    spots = _expand(_raw("clean_spots"), params)
+    stripped = re.sub(r"^(\s*--[^\n]*\n)*\s*", "", body)
+    if stripped.upper().startswith("WITH "):
+        return f"WITH spots AS ({spots}),\n{stripped[5:]}"
+    return f"WITH spots AS ({spots})\n{body}"
+
+
+def job_names() -> list[str]:
+    helpers = {"clean_spots", "breakdowns", "shown_rows", "scaled_breakdowns"}
+    names = sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in helpers)
+    return names + sorted(ALIASES)
+
 
 def all_sql() -> dict[str, str]:
-    return {}
+    return {name: job_sql(name) for name in job_names()}

@@ -51,67 +51,100 @@ def _zero(c: Column) -> Column:
     return F.coalesce(c, F.lit(0.0))
 
 
-def _element_rows(parsed: DataFrame, key: str, grain: str, dims: dict[str, str]) -> DataFrame:
-    rows = parsed.select("payload_id", "client_id", F.explode(F.col("data")[key]).alias("e"))
-    values = {
-        "station": F.col("e.Station") if "Station" in dims else F.lit(None).cast("string"),
-        "creative": F.col("e.Creative") if "Creative" in dims else F.lit(None).cast("string"),
-        "daypart": F.col("e.Daypart") if "Daypart" in dims else F.lit(None).cast("string"),
-        "day_order": (F.col("e.day_order").try_cast("int") if "day_order" in dims
-                      else F.lit(None).cast("int")),
-        "day_name": F.col("e.day_name") if "day_name" in dims else F.lit(None).cast("string"),
-        "air_date": dates.air_date(F.col("e.Date")) if "Date" in dims else F.lit(None).cast("date"),
-    }
-    return rows.select(
-        "payload_id", "client_id", F.lit(grain).alias("grain"),
-        *[v.alias(k) for k, v in values.items()],
-        *[_zero(F.col("e")[m]).alias(m) for m in catalog.MEASURES],
-        _zero(F.col("e.spot_count")).cast("bigint").alias("spot_count"),
-        F.lit(None).cast("date").alias("earliest_date"),
-        F.lit(None).cast("date").alias("latest_date"))
+_NULLS = {"station": "string", "creative": "string", "daypart": "string", "day_order": "int",
+          "day_name": "string", "air_date": "date"}
+
+
+def _row(grain: str, keys: dict[str, Column], measures: dict[str, Column], spot_count: Column,
+         earliest: Column | None = None, latest: Column | None = None) -> Column:
+    """One rollup row as a struct with the common field order."""
+    fields = [F.lit(grain).alias("grain")]
+    for name, kind in _NULLS.items():
+        fields.append((keys[name] if name in keys else F.lit(None).cast(kind)).alias(name))
+    fields += [measures[m].cast("double").alias(m) for m in catalog.MEASURES]
+    fields.append(spot_count.cast("bigint").alias("spot_count"))
+    fields.append((earliest if earliest is not None else F.lit(None).cast("date"))
+                  .alias("earliest_date"))
+    fields.append((latest if latest is not None else F.lit(None).cast("date"))
+                  .alias("latest_date"))
+    return F.struct(*fields)
+
+
+def _element_row(e: Column, grain: str, dims: dict[str, str]) -> Column:
+    keys = {}
+    for field, column in dims.items():
+        if column == "air_date":
+            keys[column] = dates.air_date(e[field])
+        elif column == "day_order":
+            keys[column] = e[field].try_cast("int")
+        else:
+            keys[column] = e[field]
+    return _row(grain, keys, {m: _zero(e[m]) for m in catalog.MEASURES}, _zero(e["spot_count"]))
+
+
+def _element_builder(grain: str, dims: dict[str, str]):
+    return lambda e: _element_row(e, grain, dims)
+
+
+def _adder(measure: str):
+    return lambda acc, x: acc + x[measure]
+
+
+def _dated_daily(data: Column) -> Column:
+    """The daily elements whose Date parses, as (d, measures...) structs."""
+    return F.filter(F.transform(F.coalesce(data["daily"], F.array()), lambda e: F.struct(
+        dates.air_date(e["Date"]).alias("d"),
+        *[_zero(e[m]).alias(m) for m in ELEMENT_MEASURES])), lambda x: x["d"].isNotNull())
+
+
+def _weekday_rows(daily: Column) -> Column:
+    """Weekday rows rebuilt inside a payload from its dated daily elements:
+    per weekday present, the summed measures and summed daily spot counts."""
+    by_day = F.transform(F.sequence(F.lit(0), F.lit(6)), lambda k: F.struct(
+        k.alias("k"), F.filter(daily, lambda x: dates.day_order(x["d"]) == k).alias("sel")))
+    present = F.filter(by_day, lambda g: F.size(g["sel"]) > 0)
+
+    def row(g: Column) -> Column:
+        sums = {m: F.aggregate(g["sel"], F.lit(0.0), _adder(m)) for m in ELEMENT_MEASURES}
+        return _row("weekday", {"day_order": g["k"].cast("int"),
+                                "day_name": dates.day_name(F.get(g["sel"], 0)["d"])},
+                    sums, sums["spot_count"])
+
+    return F.transform(present, row)
+
+
+def payload_rows(parsed: DataFrame) -> DataFrame:
+    """All rollup rows of every loadable parsed payload, built per payload
+    with array functions and exploded once."""
+    data = F.col("data")
+    kpis = data["kpis"]
+    total = _row("total", {}, {m: _zero(kpis[f"total_{m}"]) for m in catalog.MEASURES},
+                 F.lit(None), dates.air_date(kpis["earliest_date"]),
+                 dates.air_date(kpis["latest_date"]))
+    arrays = [F.array(total)]
+    for key, grain, dims in catalog.PAYLOAD_ARRAYS:
+        arrays.append(F.transform(F.coalesce(data[key], F.array()), _element_builder(grain, dims)))
+    rebuild = ~_json_kind_is(F.col("body"), "$.data.byDayOfWeek", "[")
+    arrays.append(F.when(rebuild, _weekday_rows(F.col("daily_dated"))).otherwise(F.array()))
+    loadable = parsed.where(F.col("has_kpis")).withColumn("daily_dated", _dated_daily(data))
+    rows = loadable.select("payload_id", "client_id", F.inline(F.concat(*arrays)))
+    return rows.select("payload_id", *catalog.ROLLUP_COLUMNS)
 
 
 def weekday_from_daily(parsed: DataFrame) -> DataFrame:
-    """Weekday totals of each payload rebuilt from its daily series; the
-    spot count is the sum of the daily counts."""
-    daily = _element_rows(parsed.where(F.col("has_kpis")), "daily", "daily", {"Date": "air_date"})
-    dated = daily.where(F.col("air_date").isNotNull()).withColumns({
-        "day_order": dates.day_order(F.col("air_date")),
-        "day_name": dates.day_name(F.col("air_date"))})
-    return dated.groupBy("payload_id", "client_id", "day_order", "day_name").agg(
-        *[F.sum(m).cast("double").alias(m) for m in catalog.MEASURES],
-        F.sum("spot_count").cast("bigint").alias("spot_count"))
+    """Weekday totals of each loadable payload rebuilt from its daily series;
+    the spot count is the sum of the daily counts, not a count of days."""
+    loadable = parsed.where(F.col("has_kpis")).withColumn("daily_dated",
+                                                         _dated_daily(F.col("data")))
+    rows = loadable.select("payload_id", "client_id",
+                           F.inline(_weekday_rows(F.col("daily_dated"))))
+    return rows.select("payload_id", "client_id", "day_order", "day_name",
+                       *catalog.MEASURES, "spot_count")
 
 
 def load_report_payloads(payloads: DataFrame) -> DataFrame:
     """The long rollup table of every loadable payload, keyed by payload_id."""
-    parsed = parse_payloads(payloads).where(F.col("has_kpis"))
-    kpis = F.col("data.kpis")
-    totals = parsed.select(
-        "payload_id", "client_id", F.lit("total").alias("grain"),
-        *[F.lit(None).cast(t).alias(c) for c, t in
-          [("station", "string"), ("creative", "string"), ("daypart", "string"),
-           ("day_order", "int"), ("day_name", "string"), ("air_date", "date")]],
-        *[_zero(kpis[f"total_{m}"]).alias(m) for m in catalog.MEASURES],
-        F.lit(None).cast("bigint").alias("spot_count"),
-        dates.air_date(kpis["earliest_date"]).alias("earliest_date"),
-        dates.air_date(kpis["latest_date"]).alias("latest_date"))
-    parts = [totals]
-    for key, grain, dims in catalog.PAYLOAD_ARRAYS:
-        parts.append(_element_rows(parsed, key, grain, dims))
-    rebuilt = weekday_from_daily(parsed.where(F.col("data.byDayOfWeek").isNull() &
-                                              ~_json_kind_is(F.col("body"), "$.data.byDayOfWeek", "[")))
-    parts.append(rebuilt.select(
-        "payload_id", "client_id", F.lit("weekday").alias("grain"),
-        F.lit(None).cast("string").alias("station"), F.lit(None).cast("string").alias("creative"),
-        F.lit(None).cast("string").alias("daypart"), "day_order", "day_name",
-        F.lit(None).cast("date").alias("air_date"), *catalog.MEASURES, "spot_count",
-        F.lit(None).cast("date").alias("earliest_date"),
-        F.lit(None).cast("date").alias("latest_date")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("payload_id", *catalog.ROLLUP_COLUMNS)
+    return payload_rows(parse_payloads(payloads))
 
 
 def payload_audit(payloads: DataFrame) -> DataFrame:
