@@ -29,8 +29,10 @@ KNOWN_DIMENSIONS = {
     "channel_daypart": ["station", "daypart"],
     "channel_creative": ["station", "creative"],
 }
-ROLLUP_GROUP_COLUMNS = ["client_id", "station", "creative", "daypart", "day_order",
-                        "day_name", "air_date"]
+ROLLUP_GROUP_COLUMNS = ["client_id", "station", "creative", "daypart", "day_order", "air_date"]
+# Weekday names by day_order (Sunday = 0), attached after aggregating so no
+# per-row date formatting is needed.
+WEEKDAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
 
 
 def _sums(decimal: bool = False) -> list[Column]:
@@ -126,10 +128,16 @@ def filter_dates(spots: DataFrame, start=None, end=None) -> DataFrame:
     return spots
 
 
+def weekday_name(order):
+    """English weekday name of a day_order column."""
+    names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
+    return F.when(order.between(0, 6), F.get(names, order))
+
+
 def _grouping_id(grain: str) -> int:
     """Spark's grouping_id for a grain: bit set for each rolled-up column,
     the first group-by column being the most significant bit."""
-    kept = {"client_id", *catalog.GRAIN_KEYS[grain]}
+    kept = {"client_id", *catalog.GRAIN_KEYS[grain]} - {"day_name"}
     n = len(ROLLUP_GROUP_COLUMNS)
     return sum(1 << (n - 1 - i) for i, c in enumerate(ROLLUP_GROUP_COLUMNS) if c not in kept)
 
@@ -149,8 +157,9 @@ def all_rollups(spots: DataFrame, start=None, end=None, date_scope: str = "daily
         raise ValueError("date_scope must be 'daily' or 'all'")
     if date_scope == "all":
         spots = filter_dates(spots, start, end)
-    rows = with_weekday(spots)
-    sets = [[F.col(c) for c in ["client_id", *catalog.GRAIN_KEYS[g]]] for g in catalog.GRAIN_KEYS]
+    rows = spots.withColumn("day_order", dates.day_order(F.col("air_date")))
+    sets = [[F.col(c) for c in ["client_id", *catalog.GRAIN_KEYS[g]] if c != "day_name"]
+            for g in catalog.GRAIN_KEYS]
     agg = rows.groupingSets(sets, *[F.col(c) for c in ROLLUP_GROUP_COLUMNS]).agg(
         *_sums(decimal=exact), _spot_count(), F.min("air_date").alias("earliest_date"),
         F.max("air_date").alias("latest_date"), F.grouping_id().alias("gid"))
@@ -158,7 +167,7 @@ def all_rollups(spots: DataFrame, start=None, end=None, date_scope: str = "daily
     for g in catalog.GRAIN_KEYS:
         cond = F.col("gid") == _grouping_id(g)
         grain = F.when(cond, F.lit(g)) if grain is None else grain.when(cond, F.lit(g))
-    agg = agg.withColumn("grain", grain)
+    agg = agg.withColumns({"grain": grain, "day_name": weekday_name(F.col("day_order"))})
     keep = F.lit(False)
     for g in catalog.GRAIN_KEYS:
         cond = F.lit(True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.airtime.output.dir"
 
@@ -30,9 +30,47 @@ def build_session(app_name: str = "airtime", master: str | None = None,
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    return tune(spark)
+
+
+# Whole-stage code generation falls back to per-expression code for
+# methods the JVM would refuse to JIT-compile (over 8000 bytecodes); the
+# many regular expressions of raw-text cleaning otherwise produce such a
+# method and run interpreted.
+JOB_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply the runtime SQL settings these jobs are designed for, unless the
+    session already overrides them."""
+    for key, value in JOB_SETTINGS.items():
+        current = spark.conf.get(key, None)
+        if current in (None, "65535"):
+            spark.conf.set(key, value)
     return spark
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy parsing at least one partition per core.
+
+    A scan of a few large row groups can come out as fewer partitions than
+    the cluster has cores; then the rows are dealt round-robin over the
+    default parallelism.  On large inputs the scan already has many more
+    partitions than cores and nothing is shuffled."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a result several outputs read, into the shared checkpoint
+    folder, cutting its lineage so it is computed once and survives the loss
+    of executors."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -1,12 +1,15 @@
 """Access to the raw input tables, one Parquet dataset per table name.
 
 Only the columns a job selects are read (Parquet column pruning) and its
-filters reach the scan."""
+filters reach the scan.  The raw text tables whose parsing dominates the
+work are spread over at least one partition per core."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airtime.session import spread, tune
+
 SPOT_LOGS = "spot_logs"
 SPOT_UPLOADS = "spot_uploads"
 REPORT_PAYLOADS = "report_payloads"
@@ -26,11 +29,12 @@ def table_path(base: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """The table ``name`` stored under the folder ``base``."""
+    tune(spark)
     return spark.read.parquet(table_path(base, name))
 
 
 def spot_logs(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, SPOT_LOGS).select(*RAW_SPOT_COLUMNS)
+    return spread(read_table(spark, base, SPOT_LOGS).select(*RAW_SPOT_COLUMNS))
 
 
 def dashboard_configs(spark: SparkSession, base: str) -> DataFrame:
@@ -51,10 +55,10 @@ def tenants(spark: SparkSession, base: str) -> DataFrame:
 
 
 def spot_uploads(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, SPOT_UPLOADS).select(
-        "upload_id", "client_id", "file_name", "uploaded_at", "csv_text")
+    return spread(read_table(spark, base, SPOT_UPLOADS).select(
+        "upload_id", "client_id", "file_name", "uploaded_at", "csv_text"))
 
 
 def report_payloads(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, REPORT_PAYLOADS).select(
-        "payload_id", "client_id", "fetched_at", "body")
+    return spread(read_table(spark, base, REPORT_PAYLOADS).select(
+        "payload_id", "client_id", "fetched_at", "body"))
