@@ -19,6 +19,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def new_version_name() -> str:
     """Sortable, unique version folder name."""
     return f"version={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
