@@ -64,11 +64,13 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint a result several outputs read, into the shared checkpoint
-    folder, cutting its lineage so it is computed once and survives the loss
-    of executors."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write a result that several outputs read to a new Parquet table in the
+    shared checkpoint folder and read it back: it is computed once, its
+    lineage is cut, and it survives the loss of executors."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/airtime-materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _is_local(spark: SparkSession) -> bool:
