@@ -12,6 +12,9 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
+from airtime import catalog
+from airtime.functions.layout_json import server_default_layout
+
 SQL_DIR = Path(__file__).parent / "operators" / "sql"
 NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
@@ -46,6 +49,41 @@ def json_object_sql(col: str) -> str:
             f"THEN json_type({col}) = 'OBJECT' ELSE false END)")
 
 
+def modules_array_sql(col: str) -> str:
+    return (f"(CASE WHEN {col} IS NOT NULL AND json_valid({col}) THEN "
+            f"coalesce(json_type({col}) = 'OBJECT' AND json_type({col}, '$.modules') = 'ARRAY', false) "
+            f"ELSE false END)")
+
+
+def module_grain_sql(expr: str) -> str:
+    cases = " ".join(f"WHEN '{m}' THEN '{g}'" for m, g in catalog.MODULE_GRAINS.items() if g)
+    return f"(CASE {expr} {cases} END)"
+
+
+def _list(values: list[str]) -> str:
+    return "[" + ", ".join("'" + v.replace("'", "''") + "'" for v in values) + "]"
+
+
+def _constants() -> dict[str, str]:
+    return {
+        "default_layout": "'" + server_default_layout().replace("'", "''") + "'",
+        "default_modules": _list(catalog.DEFAULT_MODULES),
+        "known_modules": "(" + ", ".join(f"'{m}'" for m in catalog.MODULE_GRAINS) + ")",
+        "default_metrics": _list(catalog.DEFAULT_METRICS),
+        "metric_catalog": _list(catalog.METRIC_CATALOG),
+        "metric_count": str(len(catalog.METRIC_CATALOG)),
+        "kpi_keys": _list([k for k, _, _ in catalog.KPI_CATALOG]),
+        "kpi_labels": _list([label for _, label, _ in catalog.KPI_CATALOG]),
+        "default_kpis": _list(catalog.DEFAULT_KPIS),
+    }
+
+
+# Parameters of the registered runs of jobs that take them.
+JOB_PARAMS = {
+    "layouts_as_of": {"change_filter": "AND changed_at <= TIMESTAMPTZ '2025-07-01 00:00:00+00'"},
+}
+
+
 def _raw(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
@@ -55,12 +93,13 @@ def _expand(sql: str, params: dict[str, str]) -> str:
         token = m.group(1)
         if ":" in token:
             kind, col = token.split(":", 1)
-            return {"measure": measure_sql, "junk": junk_sql,
-                    "json_object": json_object_sql}[kind](col)
+            return {"measure": measure_sql, "junk": junk_sql, "json_object": json_object_sql,
+                    "modules_array": modules_array_sql,
+                    "module_grain": module_grain_sql}[kind](col)
         if token in params:
             return params[token]
         return _expand(_raw(token), params)
-    return re.sub(r"\{\{([a-z_:]+)\}\}", repl, sql)
+    return re.sub(r"\{\{([a-z_:.]+)\}\}", repl, sql)
 
 
 def _clean_with_text() -> str:
@@ -77,6 +116,7 @@ def _clean_with_text() -> str:
 def job_sql(name: str, **params: str) -> str:
     """Complete DuckDB SQL for one job."""
     target = ALIASES.get(name, name)
+    params = {**_constants(), **JOB_PARAMS.get(name, {}), **params}
     params.setdefault("change_filter", "")
     params["clean_spots_with_text"] = _expand(_clean_with_text(), params)
     body = _expand(_raw(target), params)
@@ -88,7 +128,8 @@ def job_sql(name: str, **params: str) -> str:
 
 
 def job_names() -> list[str]:
-    helpers = {"clean_spots", "breakdowns", "shown_rows", "scaled_breakdowns"}
+    helpers = {"clean_spots", "breakdowns", "shown_rows", "module_lists", "module_entries",
+               "metric_selection", "kpi_values", "daily_metric_selection"}
     names = sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in helpers)
     return names + sorted(ALIASES)
 

@@ -14,8 +14,8 @@ from airtime.sources import storage, tables
 
 # Window of arrivals that ``incremental_rollup_refresh`` applies when none
 # is given: spots ingested during December 2025.
-DEFAULT_REFRESH_FROM = "2025-12-01 00:00:00"
-DEFAULT_REFRESH_TO = "2026-01-01 00:00:00"
+DEFAULT_REFRESH_FROM = "2025-12-01T00:00:00Z"
+DEFAULT_REFRESH_TO = "2026-01-01T00:00:00Z"
 
 
 def _read(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
