@@ -160,6 +160,10 @@ def spot_extract(spots: DataFrame, client: str, start=None, end=None,
     if end is not None:
         rows = rows.where(F.col("air_date") <= F.lit(end).cast("date"))
     order = [F.col("air_date").asc_nulls_last(), F.col("spot_id").asc(), F.col("ingested_at").asc()]
+    # Rows still tied but not identical are ordered by their other columns,
+    # so the numbering never depends on how rows were partitioned.
+    order += [F.col(c).asc_nulls_first() for c in CLEAN_SPOT_COLUMNS
+              if c not in ("air_date", "spot_id", "ingested_at")]
     top = rows.orderBy(*order).limit(limit)
     numbered = top.withColumn("row_no", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return numbered.select("row_no", *CLEAN_SPOT_COLUMNS)
