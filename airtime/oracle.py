@@ -49,6 +49,30 @@ def json_object_sql(col: str) -> str:
             f"THEN json_type({col}) = 'OBJECT' ELSE false END)")
 
 
+MONTH_DAY_YEAR = "'([0-9]{1,2})[/-]([0-9]{1,2})[/-]([0-9]{4})'"
+YEAR_MONTH_DAY = "'([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})'"
+
+
+def date_sql(col: str) -> str:
+    """Air-date parsing of a text column, as in ``clean_spots.sql``."""
+    t = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+
+    def part(pattern: str, group: int) -> str:
+        return f"CAST(regexp_extract({t}, {pattern}, {group}) AS INT)"
+
+    def rolled(pattern: str, y: int, m: int, d: int) -> str:
+        return (f"CASE WHEN {part(pattern, y)} >= 1 THEN CAST(make_date({part(pattern, y)}, 1, 1) "
+                f"+ to_months({part(pattern, m)} - 1) + to_days({part(pattern, d)} - 1) AS DATE) END")
+
+    return (f"(CASE WHEN regexp_full_match({t}, {MONTH_DAY_YEAR}) THEN {rolled(MONTH_DAY_YEAR, 3, 1, 2)} "
+            f"WHEN regexp_full_match({t}, {YEAR_MONTH_DAY}) THEN {rolled(YEAR_MONTH_DAY, 1, 2, 3)} "
+            f"WHEN regexp_full_match({t}, '[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}') "
+            f"THEN CAST(try_strptime({t}, '%Y/%m/%d') AS DATE) "
+            f"WHEN regexp_full_match({t}, '[A-Za-z]+ [0-9]{{1,2}}, [0-9]{{4}}') "
+            f"THEN COALESCE(CAST(try_strptime({t}, '%b %d, %Y') AS DATE), "
+            f"CAST(try_strptime({t}, '%B %d, %Y') AS DATE)) END)")
+
+
 def modules_array_sql(col: str) -> str:
     return (f"(CASE WHEN {col} IS NOT NULL AND json_valid({col}) THEN "
             f"coalesce(json_type({col}) = 'OBJECT' AND json_type({col}, '$.modules') = 'ARRAY', false) "
@@ -79,8 +103,16 @@ def _constants() -> dict[str, str]:
 
 
 # Parameters of the registered runs of jobs that take them.
+_PAYLOAD_TOTALS = ("SELECT client_id, spend AS total_spend, impressions AS total_impressions, "
+                   "responses AS total_responses, conversions AS total_conversions, "
+                   "revenue AS total_revenue FROM ({{payload_rollups}}) WHERE grain = 'total'")
+_PAYLOAD_DAILY = ("SELECT client_id, air_date, spend, impressions, responses, conversions, revenue, "
+                  "spot_count FROM ({{payload_rollups}}) WHERE grain = 'daily'")
 JOB_PARAMS = {
     "layouts_as_of": {"change_filter": "AND changed_at <= TIMESTAMPTZ '2025-07-01 00:00:00+00'"},
+    "payload_configured_report": {"all_rollups": "SELECT * FROM ({{payload_rollups}})",
+                                  "kpi_totals": _PAYLOAD_TOTALS, "daily_totals": _PAYLOAD_DAILY,
+                                  "kpi_join": "INNER"},
 }
 
 
@@ -94,10 +126,10 @@ def _expand(sql: str, params: dict[str, str]) -> str:
         if ":" in token:
             kind, col = token.split(":", 1)
             return {"measure": measure_sql, "junk": junk_sql, "json_object": json_object_sql,
-                    "modules_array": modules_array_sql,
+                    "modules_array": modules_array_sql, "date": date_sql,
                     "module_grain": module_grain_sql}[kind](col)
         if token in params:
-            return params[token]
+            return _expand(params[token], params)
         return _expand(_raw(token), params)
     return re.sub(r"\{\{([a-z_:.]+)\}\}", repl, sql)
 
@@ -118,6 +150,7 @@ def job_sql(name: str, **params: str) -> str:
     target = ALIASES.get(name, name)
     params = {**_constants(), **JOB_PARAMS.get(name, {}), **params}
     params.setdefault("change_filter", "")
+    params.setdefault("kpi_join", "LEFT")
     params["clean_spots_with_text"] = _expand(_clean_with_text(), params)
     body = _expand(_raw(target), params)
     spots = _expand(_raw("clean_spots"), params)
@@ -129,7 +162,8 @@ def job_sql(name: str, **params: str) -> str:
 
 def job_names() -> list[str]:
     helpers = {"clean_spots", "breakdowns", "shown_rows", "module_lists", "module_entries",
-               "metric_selection", "kpi_values", "daily_metric_selection"}
+               "metric_selection", "kpi_values", "daily_metric_selection", "payload_elements",
+               "payload_weekdays", "payload_rollups"}
     names = sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in helpers)
     return names + sorted(ALIASES)
 
