@@ -73,6 +73,20 @@ def date_sql(col: str) -> str:
             f"CAST(try_strptime({t}, '%B %d, %Y') AS DATE)) END)")
 
 
+def cell_of_sql(spec: str) -> str:
+    """Cell ``n`` (from 1) of a list of raw CSV cells: unquoted, doubled
+    quotes undone, empty as NULL."""
+    cells, n = spec.rsplit(":", 1)
+    c = f"{cells}[{n}]"
+    unquoted = (f"CASE WHEN len({c}) >= 2 AND starts_with({c}, '\"') AND ends_with({c}, '\"') "
+                f"THEN replace({c}[2:-2], '\"\"', '\"') ELSE {c} END")
+    return f"(CASE WHEN {c} IS NULL OR {c} = '' OR {c} = '\"\"' THEN NULL ELSE {unquoted} END)"
+
+
+def cell_sql(n: str) -> str:
+    return cell_of_sql(f"raw_cells:{n}")
+
+
 def modules_array_sql(col: str) -> str:
     return (f"(CASE WHEN {col} IS NOT NULL AND json_valid({col}) THEN "
             f"coalesce(json_type({col}) = 'OBJECT' AND json_type({col}, '$.modules') = 'ARRAY', false) "
@@ -110,6 +124,7 @@ _PAYLOAD_DAILY = ("SELECT client_id, air_date, spend, impressions, responses, co
                   "spot_count FROM ({{payload_rollups}}) WHERE grain = 'daily'")
 JOB_PARAMS = {
     "layouts_as_of": {"change_filter": "AND changed_at <= TIMESTAMPTZ '2025-07-01 00:00:00+00'"},
+    "upload_rollups": {"spots_sql": "SELECT * FROM ({{ingest_spot_uploads}})"},
     "payload_configured_report": {"all_rollups": "SELECT * FROM ({{payload_rollups}})",
                                   "kpi_totals": _PAYLOAD_TOTALS, "daily_totals": _PAYLOAD_DAILY,
                                   "kpi_join": "INNER"},
@@ -126,12 +141,16 @@ def _expand(sql: str, params: dict[str, str]) -> str:
         if ":" in token:
             kind, col = token.split(":", 1)
             return {"measure": measure_sql, "junk": junk_sql, "json_object": json_object_sql,
-                    "modules_array": modules_array_sql, "date": date_sql,
+                    "modules_array": modules_array_sql, "date": date_sql, "cell": cell_sql,
                     "module_grain": module_grain_sql}[kind](col)
         if token in params:
             return _expand(params[token], params)
         return _expand(_raw(token), params)
-    return re.sub(r"\{\{([a-z_:.]+)\}\}", repl, sql)
+    previous = None
+    while previous != sql:
+        previous = sql
+        sql = re.sub(r"\{\{([a-z0-9_:.]+)\}\}", repl, sql)
+    return sql
 
 
 def _clean_with_text() -> str:
@@ -153,7 +172,7 @@ def job_sql(name: str, **params: str) -> str:
     params.setdefault("kpi_join", "LEFT")
     params["clean_spots_with_text"] = _expand(_clean_with_text(), params)
     body = _expand(_raw(target), params)
-    spots = _expand(_raw("clean_spots"), params)
+    spots = _expand(params.get("spots_sql") or _raw("clean_spots"), params)
     stripped = re.sub(r"^(\s*--[^\n]*\n)*\s*", "", body)
     if stripped.upper().startswith("WITH "):
         return f"WITH spots AS ({spots}),\n{stripped[5:]}"
@@ -163,7 +182,7 @@ def job_sql(name: str, **params: str) -> str:
 def job_names() -> list[str]:
     helpers = {"clean_spots", "breakdowns", "shown_rows", "module_lists", "module_entries",
                "metric_selection", "kpi_values", "daily_metric_selection", "payload_elements",
-               "payload_weekdays", "payload_rollups"}
+               "payload_weekdays", "payload_rollups", "upload_records"}
     names = sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in helpers)
     return names + sorted(ALIASES)
 
