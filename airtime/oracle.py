@@ -87,6 +87,35 @@ def cell_sql(n: str) -> str:
     return cell_of_sql(f"raw_cells:{n}")
 
 
+def money_sql(col: str, digits: int) -> str:
+    r = f"round({col}, {digits})"
+    return (f"(CASE WHEN {r} < 0 THEN '-' ELSE '' END || '$' || "
+            f"format('{{:,.{digits}f}}', abs({r})))")
+
+
+def ratio_text_sql(spec: str) -> str:
+    """Exact ratio text: ``num * factor / max(den, 1)`` rounded half away
+    from zero to ``digits`` decimals with integer arithmetic, printed with
+    thousands separators; ``kind`` is money ($), times (x) or percent (%)."""
+    num, den, digits, kind, factor = spec.split(":")
+    d = int(digits)
+    n = f"CAST({num} * {factor} * 10000 AS HUGEINT)"
+    m = f"CAST(greatest({den}, 1) * 10000 AS HUGEINT)"
+    q = f"((2 * abs({n}) * {10 ** d} + {m}) // (2 * {m}))"
+    sign = f"CASE WHEN {n} < 0 AND {q} > 0 THEN '-' ELSE '' END"
+    body = (f"format('{{:,}}', {q} // {10 ** d}) || '.' || "
+            f"lpad(CAST({q} % {10 ** d} AS VARCHAR), {d}, '0')")
+    prefix, suffix = {"money": ("'$'", "''"), "times": ("''", "'x'"), "percent": ("''", "'%'")}[kind]
+    return f"({sign} || {prefix} || {body} || {suffix})"
+
+
+def grouped_sql(col: str) -> str:
+    r = f"round({col}, 3)"
+    text = f"format('{{:,.3f}}', abs({r}))"
+    trimmed = f"rtrim(rtrim({text}, '0'), '.')"
+    return f"(CASE WHEN {r} < 0 THEN '-' ELSE '' END || {trimmed})"
+
+
 def modules_array_sql(col: str) -> str:
     return (f"(CASE WHEN {col} IS NOT NULL AND json_valid({col}) THEN "
             f"coalesce(json_type({col}) = 'OBJECT' AND json_type({col}, '$.modules') = 'ARRAY', false) "
@@ -142,6 +171,8 @@ def _expand(sql: str, params: dict[str, str]) -> str:
             kind, col = token.split(":", 1)
             return {"measure": measure_sql, "junk": junk_sql, "json_object": json_object_sql,
                     "modules_array": modules_array_sql, "date": date_sql, "cell": cell_sql,
+                    "money0": lambda c: money_sql(c, 0), "money2": lambda c: money_sql(c, 2),
+                    "grouped": grouped_sql, "ratio": ratio_text_sql,
                     "module_grain": module_grain_sql}[kind](col)
         if token in params:
             return _expand(params[token], params)
@@ -182,7 +213,7 @@ def job_sql(name: str, **params: str) -> str:
 def job_names() -> list[str]:
     helpers = {"clean_spots", "breakdowns", "shown_rows", "module_lists", "module_entries",
                "metric_selection", "kpi_values", "daily_metric_selection", "payload_elements",
-               "payload_weekdays", "payload_rollups", "upload_records"}
+               "payload_weekdays", "payload_rollups", "upload_records", "exact_breakdowns"}
     names = sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in helpers)
     return names + sorted(ALIASES)
 

@@ -123,10 +123,12 @@ def format_report(spark: SparkSession, base: str) -> DataFrame:
     formatted = ranking.format_report(exact.where(F.col("grain").isin(*catalog.BREAKDOWN_GRAINS)))
     out = run_folder(spark, "report_exports")
     path = f"{out}/csv"
-    (formatted.repartition("client_id").write.partitionBy("client_id")
-     .option("header", "true").csv(path))
+    # Station and creative names keep their spaces exactly as delivered.
+    csv_options = {"header": "true", "ignoreLeadingWhiteSpace": "false",
+                   "ignoreTrailingWhiteSpace": "false"}
+    formatted.repartition("client_id").write.partitionBy("client_id").options(**csv_options).csv(path)
     schema = formatted.schema
     data_fields = [f for f in schema.fields if f.name != "client_id"]
     read_schema = StructType(data_fields + [schema["client_id"]])
-    exported = spark.read.schema(read_schema).option("header", "true").csv(path)
+    exported = spark.read.schema(read_schema).options(**csv_options).csv(path)
     return exported.select(*formatted.columns)
