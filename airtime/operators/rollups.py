@@ -51,12 +51,22 @@ def with_weekday(spots: DataFrame) -> DataFrame:
                               "day_name": dates.day_name(F.col("air_date"))})
 
 
+def filter_client(spots: DataFrame, client: str) -> DataFrame:
+    """Keep one tenant (exact match); the filter reaches the scan."""
+    return spots.where(F.col("client_id") == F.lit(client))
+
+
+def drop_unknown(spots: DataFrame, dims: list[str]) -> DataFrame:
+    """Drop rows whose listed dimensions are NULL, empty or exactly
+    'Unknown'; other spellings such as 'unknown' stay."""
+    return spots.where(reduce(lambda a, b: a & b, [is_known(F.col(d)) for d in dims]))
+
+
 def grain_rows(spots: DataFrame, grain: str) -> DataFrame:
     """The spots a grain counts: known dimensions, or a date for the
     weekday and daily grains."""
     if grain in KNOWN_DIMENSIONS:
-        cond = reduce(lambda a, b: a & b, [is_known(F.col(d)) for d in KNOWN_DIMENSIONS[grain]])
-        return spots.where(cond)
+        return drop_unknown(spots, KNOWN_DIMENSIONS[grain])
     if grain in ("weekday", "daily"):
         return spots.where(F.col("air_date").isNotNull())
     return spots
