@@ -154,6 +154,8 @@ _PAYLOAD_DAILY = ("SELECT client_id, air_date, spend, impressions, responses, co
 JOB_PARAMS = {
     "layouts_as_of": {"change_filter": "AND changed_at <= TIMESTAMPTZ '2025-07-01 00:00:00+00'"},
     "upload_rollups": {"spots_sql": "SELECT * FROM ({{ingest_spot_uploads}})"},
+    "incremental_rollup_refresh": {"spots_sql": "SELECT * FROM ({{clean_spots}}) WHERE ingested_at "
+                                                "<= TIMESTAMPTZ '2026-01-01 00:00:00+00'"},
     "payload_configured_report": {"all_rollups": "SELECT * FROM ({{payload_rollups}})",
                                   "kpi_totals": _PAYLOAD_TOTALS, "daily_totals": _PAYLOAD_DAILY,
                                   "kpi_join": "INNER"},

@@ -37,18 +37,24 @@ def refresh_rollup_views(spark: SparkSession, base: str) -> DataFrame:
 
 def incremental_rollup_refresh(spark: SparkSession, base: str, t1: str = DEFAULT_REFRESH_FROM,
                                t2: str = DEFAULT_REFRESH_TO) -> DataFrame:
-    """Build the views as of ``t1``, recompute only the groups touched by
-    spots ingested in ``(t1, t2]``, merge them into the views by key and
-    publish the result; returns the recomputed rows."""
+    """Store the exact views as of ``t1``, then refresh only the groups
+    touched by spots ingested in ``(t1, t2]`` from those views and the new
+    spots alone, merge them into the views by key and publish the result;
+    returns the refreshed rows."""
     spots = cleaning.clean_spots(tables.spot_logs(spark, base))
-    views_dir = run_folder(spark, "rollup_views")
-    before = rollups.all_rollups(spots.where(F.col("ingested_at") <= F.lit(t1).cast("timestamp")))
-    stored = publish_views(spark, before, views_dir)
-    changed_path = storage.write_version(views.touched_rollups(spots, t1, t2),
-                                         run_folder(spark, "rollup_view_changes"))
-    changed = _read(spark, changed_path, before)
-    publish_views(spark, views.merge_views(stored, changed), views_dir)
-    return changed
+    arrived = F.col("ingested_at")
+    views_dir = run_folder(spark, "rollup_views_exact")
+    exact_t1 = rollups.all_rollups(spots.where(arrived <= F.lit(t1).cast("timestamp")), exact=True)
+    stored = _read(spark, storage.write_version(exact_t1, views_dir,
+                                                partition_by=["client_id", "grain"]), exact_t1)
+    new = spots.where((arrived > F.lit(t1).cast("timestamp")) &
+                      (arrived <= F.lit(t2).cast("timestamp")))
+    touched = views.refresh_touched(stored, new)
+    changed = _read(spark, storage.write_version(touched, run_folder(spark, "rollup_view_changes")),
+                    touched)
+    storage.write_version(views.merge_views(stored, changed), views_dir,
+                          partition_by=["client_id", "grain"])
+    return views.as_reported(changed)
 
 
 def nightly_report_refresh(spark: SparkSession, base: str) -> DataFrame:

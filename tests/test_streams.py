@@ -84,3 +84,10 @@ def test_incremental_merge_equals_full(spark, sf001):
     merged = views.merge_views(at_t1, changed)
     assert _rows(merged) == _rows(at_t2.select(*merged.columns))
     assert changed.count() < at_t2.count()
+    arrived = F.col("ingested_at")
+    exact_t1 = rollups.all_rollups(spots.where(arrived <= F.lit(t1).cast("timestamp")), exact=True)
+    new = spots.where((arrived > F.lit(t1).cast("timestamp")) & (arrived <= F.lit(t2).cast("timestamp")))
+    touched = views.refresh_touched(exact_t1, new)
+    assert _rows(views.as_reported(touched)) == _rows(changed.select(*touched.columns))
+    exact_t2 = views.merge_views(exact_t1, touched)
+    assert _rows(views.as_reported(exact_t2)) == _rows(at_t2.select(*exact_t2.columns))
