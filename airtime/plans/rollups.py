@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from airtime import catalog
 from airtime.operators import ranking, rollups
 from airtime.plans.spots import clean_spot_table
-from airtime.session import run_folder
+from airtime.session import materialize, run_folder
 
 RATIO_COLUMNS = ["spend", "impressions", "responses", "conversions", "revenue", "spot_count",
                  *catalog.RATIOS]
@@ -90,7 +90,10 @@ def metric_max(spark: SparkSession, base: str) -> DataFrame:
 
 
 def heat_scores(spark: SparkSession, base: str) -> DataFrame:
-    return ranking.heat_scores(_shown(spark, base))
+    """Heat scores read the rollups twice (rows and their group maxima), so
+    the rollup table is materialized once first."""
+    table = materialize(rollups.all_rollups(clean_spot_table(spark, base)))
+    return ranking.heat_scores(ranking.shown_rows(table))
 
 
 def rank_by_metric(spark: SparkSession, base: str, metric: str = "spend",
