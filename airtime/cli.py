@@ -59,6 +59,7 @@ JOBS = {
     "rank_by_metric": rollups.rank_by_metric,
     "calendar_order": rollups.calendar_order,
     "top_creatives": rollups.top_creatives,
+    "hidden_creative_share": rollups.hidden_creative_share,
     "roas_bands": rollups.roas_bands,
     "format_report": rollups.format_report,
     "channel_roas_ranking": rollups.channel_roas_ranking,

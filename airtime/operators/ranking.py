@@ -40,6 +40,21 @@ def top_creatives(creatives: DataFrame, n: int = catalog.TOP_CREATIVES) -> DataF
                   [F.col("spend").desc(), F.col("creative").asc()], n)
 
 
+def hidden_creative_share(creatives: DataFrame, n: int = catalog.TOP_CREATIVES) -> DataFrame:
+    """Per tenant: how many creatives and how much spend fall outside the top
+    ``n`` a creative heat map shows.  The ranking is the top_creatives order;
+    the totals are one partial aggregation."""
+    ranked = top_by(creatives, ["client_id"], [F.col("spend").desc(), F.col("creative").asc()], None)
+    hidden = F.col("position") > n
+    out = ranked.groupBy("client_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("creatives"),
+        F.count_if(hidden).cast("bigint").alias("hidden_creatives"),
+        F.sum("spend").alias("total_spend"),
+        F.coalesce(F.sum(F.when(hidden, F.col("spend"))), F.lit(0.0)).alias("hidden_spend"))
+    return out.withColumn("hidden_spend_share", F.when(
+        F.col("total_spend") != 0, F.col("hidden_spend") / F.col("total_spend")))
+
+
 def shown_rows(rollups: DataFrame, n: int = catalog.TOP_CREATIVES) -> DataFrame:
     """The breakdown rows a report shows: every row of the channel, daypart,
     weekday and pair grains, and the top ``n`` creatives by spend."""

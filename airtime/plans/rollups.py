@@ -110,6 +110,12 @@ def top_creatives(spark: SparkSession, base: str, n: int = catalog.TOP_CREATIVES
     return ranked.select("client_id", "creative", "position", *RATIO_COLUMNS)
 
 
+def hidden_creative_share(spark: SparkSession, base: str,
+                          n: int = catalog.TOP_CREATIVES) -> DataFrame:
+    """Per tenant, the creatives and spend a creative heat map leaves out."""
+    return ranking.hidden_creative_share(creative_report(spark, base), n)
+
+
 def roas_bands(spark: SparkSession, base: str) -> DataFrame:
     return ranking.roas_bands(rollups.long_breakdowns(all_rollups(spark, base)))
 

@@ -165,3 +165,12 @@ def test_top_creatives_and_ranking(spots):
     assert [(r["creative"], r["position"]) for r in top] == [("Hero", 1)]
     ranked = ranking.channel_roas_ranking(rollups.channel_report(spots)).where("client_id = 'acme'")
     assert [r["station"] for r in ranked.orderBy("position").collect()] == ["FREE", "TINY", "NEWS", "SPORT"]
+
+
+def test_hidden_creative_share(spots):
+    share = ranking.hidden_creative_share(rollups.creative_report(spots), 1)
+    row = share.where("client_id = 'acme'").first()
+    assert (row["creatives"], row["hidden_creatives"], row["hidden_spend"]) == (2, 1, 550.0)
+    assert row["hidden_spend_share"] == pytest.approx(550 / 1900.5)
+    other = share.where("client_id = 'other'").first()
+    assert other["hidden_creatives"] == 0 and other["hidden_spend"] == 0
