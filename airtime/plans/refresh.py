@@ -29,10 +29,12 @@ def publish_views(spark: SparkSession, table: DataFrame, views_dir: str) -> Data
     return _read(spark, path, table)
 
 
-def refresh_rollup_views(spark: SparkSession, base: str) -> DataFrame:
-    """Clean all raw spots and rewrite every tenant's rollup views."""
+def refresh_rollup_views(spark: SparkSession, base: str, views_dir: str | None = None) -> DataFrame:
+    """Clean all raw spots and rewrite every tenant's rollup views as a new
+    version of ``views_dir`` (a new folder when not given), replacing the
+    previous version for readers."""
     table = rollups.all_rollups(cleaning.clean_spots(tables.spot_logs(spark, base)))
-    return publish_views(spark, table, run_folder(spark, "rollup_views"))
+    return publish_views(spark, table, views_dir or run_folder(spark, "rollup_views"))
 
 
 def incremental_rollup_refresh(spark: SparkSession, base: str, t1: str = DEFAULT_REFRESH_FROM,

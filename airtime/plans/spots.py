@@ -15,10 +15,11 @@ def clean_spot_table(spark: SparkSession, base: str) -> DataFrame:
     return cleaning.clean_spots(tables.spot_logs(spark, base))
 
 
-def clean_spot_logs(spark: SparkSession, base: str) -> DataFrame:
+def clean_spot_logs(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
     """Clean every raw spot row and publish the clean spot table split by
-    tenant, fully rewritten on each run; returns the written table."""
-    out = run_folder(spark, "clean_spots")
+    tenant as a new version of ``table_dir`` (a new folder when not given),
+    fully rewritten on each run; returns the written table."""
+    out = table_dir or run_folder(spark, "clean_spots")
     path = storage.write_version(clean_spot_table(spark, base), out, partition_by=["client_id"])
     return spark.read.parquet(path).select(*cleaning.CLEAN_SPOT_COLUMNS)
 
@@ -48,11 +49,13 @@ def repeated_spot_report(spark: SparkSession, base: str) -> DataFrame:
     return cleaning.repeated_spots(tables.spot_logs(spark, base))
 
 
-def upsert_spot_versions(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the delivered spot rows into the current-spots table (latest
-    version per spot id), publish it, and return it.  The merge is an
-    idempotent maximum, so re-running a batch leaves the table unchanged."""
-    table_dir = run_folder(spark, "current_spots")
+def upsert_spot_versions(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the delivered spot rows into the current-spots table kept in
+    ``table_dir`` (latest version per spot id), publish the result as its
+    new version, and return it.  The merge is an idempotent maximum, so
+    re-running a batch leaves the table unchanged.  Without ``table_dir`` a
+    new, empty table is started."""
+    table_dir = table_dir or run_folder(spark, "current_spots")
     batch = cleaning.keyed_clean_spots(tables.spot_logs(spark, base))
     merged = cleaning.merge_spot_versions(storage.read_latest(spark, table_dir), batch)
     path = storage.write_version(merged, table_dir)

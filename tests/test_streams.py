@@ -91,3 +91,12 @@ def test_incremental_merge_equals_full(spark, sf001):
     assert _rows(views.as_reported(touched)) == _rows(changed.select(*touched.columns))
     exact_t2 = views.merge_views(exact_t1, touched)
     assert _rows(views.as_reported(exact_t2)) == _rows(at_t2.select(*exact_t2.columns))
+
+
+def test_upsert_job_builds_on_its_table(spark, sf001, scratch):
+    from airtime.plans import spots as spot_jobs
+    table_dir = os.path.join(scratch, "current")
+    first = spot_jobs.upsert_spot_versions(spark, sf001, table_dir=table_dir)
+    again = spot_jobs.upsert_spot_versions(spark, sf001, table_dir=table_dir)
+    assert _rows(first) == _rows(again)
+    assert len([d for d in os.listdir(table_dir) if d.startswith("version=")]) == 2
