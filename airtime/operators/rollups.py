@@ -76,11 +76,14 @@ def breakdown(spots: DataFrame, grain: str, ratios: bool = True,
               decimal_sums: bool = False) -> DataFrame:
     """Sums and spot count per tenant and grain key, with the five ratios
     unless ``ratios`` is False."""
-    keys = catalog.GRAIN_KEYS[grain]
+    keys = [k for k in catalog.GRAIN_KEYS[grain] if k != "day_name"]
     rows = grain_rows(spots, grain)
     if grain == "weekday":
-        rows = with_weekday(rows)
+        rows = rows.withColumn("day_order", dates.day_order(F.col("air_date")))
     out = rows.groupBy("client_id", *keys).agg(*_sums(decimal_sums), _spot_count())
+    if grain == "weekday":
+        out = out.select("client_id", "day_order", weekday_name(F.col("day_order")).alias("day_name"),
+                         *[c for c in out.columns if c not in ("client_id", "day_order")])
     if ratios and grain != "daily":
         out = with_ratios(out)
     return out

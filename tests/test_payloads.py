@@ -4,7 +4,6 @@ invented for the test."""
 import datetime as dt
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from airtime import catalog

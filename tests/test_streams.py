@@ -4,7 +4,6 @@ and a restart neither loses nor repeats rows."""
 import os
 import shutil
 
-import pytest
 from pyspark.sql import functions as F
 
 from airtime.operators import cleaning, config_store, rollups, views

@@ -5,7 +5,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from airtime.operators import rollups, uploads
 from airtime.sources.uploads import read_spot_csv_rows
