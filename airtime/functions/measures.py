@@ -16,22 +16,19 @@ MEASURE_TYPE = "decimal(18,4)"
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-# White space characters other than the blank; trimming maps them to blanks
-# first, so one plain trim removes any mix of them at either end.
-OTHER_WHITE_SPACE = "\t\n\r\f\u000b"
+# White space trimmed from both ends of raw text: blank, tab, line feed,
+# vertical tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
 
 
 def trim_ws(c: Column) -> Column:
     """Trim white space of any kind (not only blanks) from both ends."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def _stripped(c: Column) -> Column:
-    """Measure text without '$' and ',' and trimmed.  Inner white space is
-    turned into blanks, which no valid number contains, so validity and
-    value are as if the original text were trimmed."""
-    no_symbols = F.translate(c, OTHER_WHITE_SPACE + "$,", " " * len(OTHER_WHITE_SPACE))
-    return F.trim(no_symbols)
+    """Measure text without any '$' or ',' and trimmed."""
+    return trim_ws(F.translate(c, "$,", ""))
 
 
 def measure_value(c: Column) -> Column:
