@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from airtime.operators.config_store import accepted_changes, apply_winners
 from airtime.sources.tables import CONFIG_CHANGES
-from airtime.streaming.common import appending_batches, latest_by_key, table_stream
+from airtime.streaming.common import (appending_batches, latest_by_key, read_updates,
+                                      table_stream)
 
 
 def start_config_changes(spark: SparkSession, source_dir: str, updates_dir: str,
@@ -32,5 +33,6 @@ def start_config_changes(spark: SparkSession, source_dir: str, updates_dir: str,
 def read_config_snapshot(spark: SparkSession, configs: DataFrame, updates_dir: str) -> DataFrame:
     """The maintained snapshot: ``configs`` with every tenant's latest
     winning change applied."""
-    winners = latest_by_key(spark.read.parquet(updates_dir), ["client_id"])
+    schema = "client_id string, changed_at timestamp, seq bigint, layout_json string"
+    winners = latest_by_key(read_updates(spark, updates_dir, schema), ["client_id"])
     return apply_winners(configs, winners)

@@ -99,3 +99,16 @@ def test_upsert_job_builds_on_its_table(spark, sf001, scratch):
     again = spot_jobs.upsert_spot_versions(spark, sf001, table_dir=table_dir)
     assert _rows(first) == _rows(again)
     assert len([d for d in os.listdir(table_dir) if d.startswith("version=")]) == 2
+
+
+def test_config_stream_without_accepted_changes(spark, sf001, scratch):
+    # Made-up change requests that are all rejected (no admin role).
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    rejected = tables.config_changes(spark, sf001).withColumn("role", F.lit("editor"))
+    rejected.coalesce(1).write.parquet(os.path.join(scratch, "changes"))
+    part = [f for f in os.listdir(os.path.join(scratch, "changes")) if f.endswith(".parquet")][0]
+    shutil.copy(os.path.join(scratch, "changes", part), os.path.join(source, "config_changes.parquet"))
+    _copy_table(sf001, source, "dashboard_configs")
+    snap = streams.stream_config_changes(spark, source, work_dir=os.path.join(scratch, "work"))
+    assert _rows(snap) == _rows(tables.dashboard_configs(spark, sf001).select(*snap.columns))
