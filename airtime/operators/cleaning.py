@@ -67,14 +67,22 @@ def air_weekdays(raw: DataFrame) -> DataFrame:
                     dates.day_name(F.col("air_date")).alias("day_name"))
 
 
+def row_digest(raw: DataFrame):
+    """SHA-256 of a row's JSON encoding: identical rows share it, and NULL
+    and empty text stay different.  Grouping by the digest instead of all
+    columns shuffles 32 bytes per distinct row rather than the whole row."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in raw.columns]),
+                            {"ignoreNullFields": "true"}), 256)
+
+
 def spot_quality_audit(raw: DataFrame) -> DataFrame:
     """Per tenant: rows, missing and unparseable dates, unknown dimensions,
     rows with junk measure text, and exact repeats.
 
-    Identical rows are first collapsed with a count (so repeats are
-    measured exactly), then the tenant totals are summed; both steps are
-    partial aggregations."""
-    all_cols = [c for c in raw.columns]
+    Each row's flags are computed where it is read; identical rows are then
+    collapsed by their digest with a count (so repeats are measured
+    exactly), and the tenant totals are summed.  Both steps are partial
+    aggregations, so copies collapse before any shuffle."""
     flags = {
         "no_date": F.coalesce(measures.trim_ws(F.col("spot_date")) == "", F.lit(True)),
         "unknown_station": ~is_known(F.col("station")),
@@ -87,10 +95,13 @@ def spot_quality_audit(raw: DataFrame) -> DataFrame:
         junk = junk | measures.measure_is_junk(F.col(c))
     flags["junk_measures"] = junk
     flags["bad_date"] = ~flags["no_date"] & dates.air_date(F.col("spot_date")).isNull()
-    distinct_rows = raw.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("copies"))
+    flagged = raw.select("client_id", row_digest(raw).alias("digest"),
+                         *[expr.alias(name) for name, expr in flags.items()])
+    distinct_rows = flagged.groupBy("client_id", "digest").agg(
+        F.count(F.lit(1)).alias("copies"), *[F.max(name).alias(name) for name in flags])
     per_row = distinct_rows.select(
         "client_id", "copies",
-        *[F.when(expr, F.col("copies")).otherwise(0).alias(name) for name, expr in flags.items()])
+        *[F.when(F.col(name), F.col("copies")).otherwise(0).alias(name) for name in flags])
     out = per_row.groupBy("client_id").agg(
         F.sum("copies").alias("rows"),
         *[F.sum(name).alias(name) for name in flags],
@@ -106,7 +117,9 @@ def spot_quality_audit(raw: DataFrame) -> DataFrame:
 def repeated_spots(raw: DataFrame) -> DataFrame:
     """Spot ids delivered more than once: copies, distinct versions and the
     first and last arrival time."""
-    versions = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
+    versions = raw.select("spot_id", "ingested_at", row_digest(raw).alias("digest")) \
+        .groupBy("spot_id", "digest").agg(F.count(F.lit(1)).alias("n"),
+                                          F.min("ingested_at").alias("ingested_at"))
     out = versions.groupBy("spot_id").agg(
         F.sum("n").cast("bigint").alias("copies"),
         F.count(F.lit(1)).cast("bigint").alias("versions"),
