@@ -1,0 +1,25 @@
+"""Joins of large rollup tables with small per-tenant tables.
+
+The small side (selected metrics per tenant and module, group maxima) is
+counted first; when the count proves it within ``BROADCAST_MAX_ROWS`` it is
+broadcast, so the large side is never shuffled.  Beyond the bound the join
+is a shuffled join, where adaptive execution splits skewed partitions of a
+busy tenant."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count broadcast to every executor (rows here are small:
+# a tenant, a grain or module and a few short strings or numbers).
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``big.join(small, on, how)``, broadcasting ``small`` only when its
+    counted size is at most ``max_rows`` rows."""
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from airtime import catalog
 from airtime.functions import formats
+from airtime.operators.joins import join_small
 from airtime.operators.rollups import long_breakdowns
 
 
@@ -89,7 +90,7 @@ def with_heat(shown: DataFrame) -> DataFrame:
     maxima = shown.groupBy("client_id", "grain").agg(
         *[F.greatest(F.lit(0.0), F.max(_metric_value(m))).alias(f"max_{m}")
           for m in catalog.HEAT_METRICS])
-    joined = shown.join(maxima, ["client_id", "grain"])
+    joined = join_small(shown, maxima, ["client_id", "grain"])
 
     def p(metric: str):
         return F.least(F.lit(1.0), _metric_value(metric) /
