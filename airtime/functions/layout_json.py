@@ -15,7 +15,6 @@ from airtime import catalog
 MODULE_SCHEMA = ("struct<id: string, name: string, visible: boolean, heatmapEnabled: boolean, "
                  "enabledMetrics: array<string>, enabledKpis: array<string>, "
                  "enabledDailyMetrics: array<string>>")
-LAYOUT_SCHEMA = f"struct<modules: array<{MODULE_SCHEMA}>>"
 
 
 def is_json_object(text: Column) -> Column:
@@ -23,10 +22,21 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
 
 
+def string_id(element_json: Column) -> Column:
+    """The 'id' of one module's JSON text when it is a JSON string, else
+    NULL (a number or object id is not a module id)."""
+    value = F.try_parse_json(element_json)
+    is_string = F.schema_of_variant(F.variant_get(value, "$.id", "variant")) == "STRING"
+    return F.when(is_string, F.try_variant_get(value, "$.id", "string"))
+
+
 def parsed_modules(text: Column) -> Column:
     """The 'modules' array of a layout, or NULL when the text is not a JSON
-    object or has no 'modules' array."""
-    modules = F.from_json(text, LAYOUT_SCHEMA)["modules"]
+    object or has no 'modules' array.  Modules are parsed one by one, so an
+    entry that is not an object reads as NULL fields without invalidating
+    the layout; each module's ``id`` is set only when it is a JSON string."""
+    raw = F.from_json(text, "struct<modules: array<string>>")["modules"]
+    modules = F.transform(raw, lambda e: F.from_json(e, MODULE_SCHEMA).withField("id", string_id(e)))
     starts_as_array = F.coalesce(
         F.trim(F.get_json_object(text, "$.modules")).startswith("["), F.lit(False))
     return F.when(is_json_object(text) & starts_as_array, modules)

@@ -142,3 +142,14 @@ def test_config_changes(spark):
     assert early == {"a"}
     resets = spark.createDataFrame([("a", T0), ("a", T0), ("zz", T0)], "client_id string, requested_at timestamp")
     assert config_store.reset_configs(configs, resets).count() == 0
+
+
+def test_module_ids_must_be_strings(spark):
+    # Made-up layout whose modules carry a numeric id, no id and a non-object entry.
+    layout = '{"modules": [{"id": "kpis"}, {"id": 5}, {"name": "x"}, 7, {"id": "notes"}]}'
+    configs = spark.createDataFrame(
+        [("a", "t", layout, T0, T0)],
+        "id string, client_id string, layout_json string, updated_at timestamp, created_at timestamp")
+    row = layouts.read_configs(configs).first()
+    assert row["layout_valid"] and row["module_count"] == 5
+    assert row["module_ids"] == ["kpis", None, None, None, "notes"]
