@@ -25,9 +25,12 @@ _DIMENSION_FIELDS = {
 KPI_FIELDS = ("total_spend double, total_impressions double, total_conversions double, "
               "total_revenue double, total_responses double, earliest_date string, "
               "latest_date string")
-PAYLOAD_SCHEMA = "struct<data: struct<kpis: struct<{}>, {}>>".format(
-    KPI_FIELDS, ", ".join(f"{key}: array<struct<{dims}, {_MEASURE_FIELDS}>>"
-                          for key, dims in _DIMENSION_FIELDS.items()))
+# The envelope is read with every array element (and the kpis object) kept
+# as JSON text; each is then parsed on its own, so one malformed element
+# reads as NULL fields without hiding the rest of its array.
+RAW_SCHEMA = "struct<data: struct<kpis: string, {}>>".format(
+    ", ".join(f"{key}: array<string>" for key in _DIMENSION_FIELDS))
+ELEMENT_SCHEMAS = {key: f"struct<{dims}, {_MEASURE_FIELDS}>" for key, dims in _DIMENSION_FIELDS.items()}
 ARRAY_KEYS = [key for key, _, _ in catalog.PAYLOAD_ARRAYS]
 ELEMENT_MEASURES = [*catalog.MEASURES, "spot_count"]
 
@@ -36,12 +39,20 @@ def _json_kind_is(body: Column, path: str, opener: str) -> Column:
     return F.coalesce(F.trim(F.get_json_object(body, path)).startswith(opener), F.lit(False))
 
 
+def _element_parser(schema: str):
+    return lambda e: F.from_json(e, schema)
+
+
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Payload rows with validity flags and the parsed ``data`` struct."""
     body = F.col("body")
     valid = is_json_object(body)
     has_kpis = valid & _json_kind_is(body, "$.data.kpis", "{")
-    parsed = F.from_json(body, PAYLOAD_SCHEMA)["data"]
+    raw = F.from_json(body, RAW_SCHEMA)["data"]
+    parsed = F.struct(
+        F.from_json(raw["kpis"], f"struct<{KPI_FIELDS}>").alias("kpis"),
+        *[F.transform(raw[key], _element_parser(ELEMENT_SCHEMAS[key])).alias(key)
+          for key in _DIMENSION_FIELDS])
     return payloads.select("payload_id", "client_id", "fetched_at", "body",
                            valid.alias("valid_json"), has_kpis.alias("has_kpis"),
                            F.when(has_kpis, parsed).alias("data"))

@@ -74,3 +74,15 @@ def test_documents_round_trip(spark):
     assert sorted(back.select(*cols).collect()) == sorted(table.select(*cols).collect())
     assert sorted(back.where("grain <> 'total'").select("spot_count").collect()) == \
         sorted(table.where("grain <> 'total'").select("spot_count").collect())
+
+
+def test_malformed_elements_stay_local(spark):
+    # Made-up payload with a text measure and a non-object entry in one array.
+    body = {"data": {"kpis": {"total_spend": "12", "total_revenue": 4},
+                     "byChannel": [{"Station": "A", "spend": "x", "revenue": 2},
+                                   {"Station": "B", "spend": 3}, 7]}}
+    rows = payloads.load_report_payloads(_table(spark, [json.dumps(body)])).collect()
+    channel = sorted((r["station"] or "", r["spend"], r["revenue"]) for r in rows if r["grain"] == "channel")
+    assert channel == [("", 0.0, 0.0), ("A", 0.0, 2.0), ("B", 3.0, 0.0)]
+    total = [r for r in rows if r["grain"] == "total"][0]
+    assert (total["spend"], total["revenue"]) == (0.0, 4.0)
