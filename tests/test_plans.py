@@ -54,3 +54,8 @@ def test_join_small_checks_size(spark):
     assert hinted(broadcast) and "BroadcastHashJoin" in _plan(broadcast)
     assert not hinted(shuffled)
     assert sorted(broadcast.collect()) == sorted(shuffled.collect())
+
+
+def test_top_creatives_limit_before_shuffle(spark, sf001):
+    plan = _plan(JOBS["top_creatives"](spark, sf001))
+    assert "WindowGroupLimit" in plan
