@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from airtime import catalog
 from airtime.functions import dates, measures
+from airtime.operators.filters import filter_client, filter_dates, is_known
 
 CLEAN_SPOT_COLUMNS = ["spot_id", "client_id", "air_date", "station", "creative", "daypart",
                       *catalog.MEASURES, "ingested_at"]
@@ -22,12 +23,6 @@ RAW_TEXT_COLUMNS = ["spot_date", "station", "creative", "daypart", "cost", "impr
 RAW_MEASURES = [catalog.RAW_MEASURE_COLUMNS[m] for m in catalog.MEASURES]
 
 
-def is_known(c):
-    """A dimension value a breakdown keeps: not NULL, not empty and not
-    exactly 'Unknown' (case and spaces matter)."""
-    return F.coalesce(~c.isin(*catalog.UNKNOWN_VALUES), F.lit(False))
-
-
 def clean_spots(raw: DataFrame, carry: dict | None = None) -> DataFrame:
     """One typed spot per raw row; nothing is de-duplicated or trimmed.
 
@@ -167,11 +162,7 @@ def spot_extract(spots: DataFrame, client: str, start=None, end=None,
     first (undated last), then by spot_id and arrival, numbered and cut at
     ``limit`` rows.  The tenant and date filters reach the scan; the cut
     is a top-k (``TakeOrderedAndProject``), never a full sort."""
-    rows = spots.where(F.col("client_id") == F.lit(client))
-    if start is not None:
-        rows = rows.where(F.col("air_date") >= F.lit(start).cast("date"))
-    if end is not None:
-        rows = rows.where(F.col("air_date") <= F.lit(end).cast("date"))
+    rows = filter_dates(filter_client(spots, client), start, end)
     order = [F.col("air_date").asc_nulls_last(), F.col("spot_id").asc(), F.col("ingested_at").asc()]
     # Rows still tied but not identical are ordered by their other columns,
     # so the numbering never depends on how rows were partitioned.

@@ -11,7 +11,6 @@ task before the shuffle and never gathers on one reducer."""
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from airtime import catalog
 from airtime.functions import dates
 from airtime.functions.ratios import floored_ratio, with_ratios
-from airtime.operators.cleaning import is_known
+from airtime.operators.filters import drop_unknown, filter_dates, is_known
 
 # Grain -> dimensions whose unknown values drop a row from that grain.
 KNOWN_DIMENSIONS = {
@@ -51,17 +50,6 @@ def with_weekday(spots: DataFrame) -> DataFrame:
                               "day_name": dates.day_name(F.col("air_date"))})
 
 
-def filter_client(spots: DataFrame, client: str) -> DataFrame:
-    """Keep one tenant (exact match); the filter reaches the scan."""
-    return spots.where(F.col("client_id") == F.lit(client))
-
-
-def drop_unknown(spots: DataFrame, dims: list[str]) -> DataFrame:
-    """Drop rows whose listed dimensions are NULL, empty or exactly
-    'Unknown'; other spellings such as 'unknown' stay."""
-    return spots.where(reduce(lambda a, b: a & b, [is_known(F.col(d)) for d in dims]))
-
-
 def grain_rows(spots: DataFrame, grain: str) -> DataFrame:
     """The spots a grain counts: known dimensions, or a date for the
     weekday and daily grains."""
@@ -132,15 +120,6 @@ def date_bounds(spots: DataFrame) -> DataFrame:
                                           F.max("air_date").alias("latest_date"))
 
 
-def filter_dates(spots: DataFrame, start=None, end=None) -> DataFrame:
-    """Keep an inclusive date range; any bound drops undated rows."""
-    if start is not None:
-        spots = spots.where(F.col("air_date") >= F.lit(start).cast("date"))
-    if end is not None:
-        spots = spots.where(F.col("air_date") <= F.lit(end).cast("date"))
-    return spots
-
-
 def weekday_name(order):
     """English weekday name of a day_order column."""
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
