@@ -19,7 +19,9 @@ BROADCAST_MAX_ROWS = 1_000_000
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``big.join(small, on, how)``, broadcasting ``small`` only when its
-    counted size is at most ``max_rows`` rows."""
+    counted size is at most ``max_rows`` rows.  Counting computes the small
+    side once more, so it should be cheap or read from a materialized
+    table."""
     if small.limit(max_rows + 1).count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
