@@ -156,6 +156,29 @@ def current_spots(merged: DataFrame) -> DataFrame:
     return merged.select(*CLEAN_SPOT_COLUMNS)
 
 
+def arrival_lag_days(spots: DataFrame):
+    """Whole days from air date to arrival, the arrival day taken in UTC so
+    the result does not depend on the session time zone."""
+    arrival_day = F.floor(F.unix_seconds(F.col("ingested_at")) / 86400)
+    air_day = F.datediff(F.col("air_date"), F.lit("1970-01-01").cast("date"))
+    return (arrival_day - air_day).cast("int")
+
+
+def late_arrival_report(spots: DataFrame, days: int = 14) -> DataFrame:
+    """Per tenant: dated spots, spots arriving more than ``days`` days after
+    their air date, the largest lag and the late share.  Late rows change
+    views long after their day, so this sizes how far back a refresh must
+    look."""
+    dated = spots.where(F.col("air_date").isNotNull()).withColumn("lag", arrival_lag_days(spots))
+    out = dated.groupBy("client_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("dated_spots"),
+        F.count_if(F.col("lag") > days).cast("bigint").alias("late_spots"),
+        F.max("lag").alias("max_lag_days"),
+        F.sum(F.when(F.col("lag") > days, F.col("spend")).otherwise(F.lit(0))).cast("double")
+        .alias("late_spend"))
+    return out.withColumn("late_share", F.col("late_spots") / F.col("dated_spots"))
+
+
 def spot_extract(spots: DataFrame, client: str, start=None, end=None,
                  limit: int = 10000) -> DataFrame:
     """One tenant's clean spots in an optional inclusive date range, oldest

@@ -62,6 +62,11 @@ def upsert_spot_versions(spark: SparkSession, base: str, table_dir: str | None =
     return cleaning.current_spots(spark.read.parquet(path))
 
 
+def late_arrival_report(spark: SparkSession, base: str, days: int = 14) -> DataFrame:
+    """Per tenant, the spots that arrived more than ``days`` days after airing."""
+    return cleaning.late_arrival_report(clean_spot_table(spark, base), days)
+
+
 def largest_tenant(spots: DataFrame) -> str:
     """The tenant with the most spot rows (ties by client_id)."""
     row = (spots.groupBy("client_id").count()

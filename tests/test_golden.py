@@ -174,3 +174,9 @@ def test_hidden_creative_share(spots):
     assert row["hidden_spend_share"] == pytest.approx(550 / 1900.5)
     other = share.where("client_id = 'other'").first()
     assert other["hidden_creatives"] == 0 and other["hidden_spend"] == 0
+
+
+def test_late_arrivals(spots):
+    report = cleaning.late_arrival_report(spots, days=20).where("client_id = 'acme'").first()
+    assert (report["dated_spots"], report["late_spots"], report["max_lag_days"]) == (6, 4, 25)
+    assert report["late_spend"] == pytest.approx(1000 + 500 + 250.5 + 100)
