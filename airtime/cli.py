@@ -61,6 +61,7 @@ JOBS = {
     "calendar_order": rollups.calendar_order,
     "top_creatives": rollups.top_creatives,
     "hidden_creative_share": rollups.hidden_creative_share,
+    "tenant_freshness": rollups.tenant_freshness,
     "roas_bands": rollups.roas_bands,
     "format_report": rollups.format_report,
     "channel_roas_ranking": rollups.channel_roas_ranking,

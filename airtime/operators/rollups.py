@@ -267,3 +267,23 @@ def daily_as_spots(daily: DataFrame) -> DataFrame:
     return daily.select("client_id", "air_date", F.lit("All").alias("station"),
                         F.lit("All").alias("creative"), F.lit("All").alias("daypart"),
                         *[F.col(m).cast("double").alias(m) for m in catalog.MEASURES])
+
+
+def tenant_freshness(tenants: DataFrame, spots: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Per tenant (from the tenant list, the spots or the payloads): spot
+    rows, the latest spot arrival and air date, and the latest stored
+    payload, to find reports that have gone stale.  Each input is
+    aggregated per tenant first, so only one small row per tenant and
+    input is joined."""
+    ids = (tenants.select("client_id").unionByName(spots.select("client_id"))
+           .unionByName(payloads.select("client_id")).distinct())
+    spot_stats = spots.groupBy("client_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("spot_rows"),
+        F.max("ingested_at").alias("latest_spot_arrival"),
+        F.max("air_date").alias("latest_air_date"))
+    payload_stats = payloads.groupBy("client_id").agg(
+        F.max("fetched_at").alias("latest_payload_fetch"))
+    out = ids.join(spot_stats, "client_id", "left").join(payload_stats, "client_id", "left")
+    return out.select("client_id", F.coalesce(F.col("spot_rows"), F.lit(0)).cast("bigint")
+                      .alias("spot_rows"), "latest_spot_arrival", "latest_air_date",
+                      "latest_payload_fetch")

@@ -11,6 +11,7 @@ from airtime import catalog
 from airtime.operators import ranking, rollups
 from airtime.plans.spots import clean_spot_table
 from airtime.session import materialize, run_folder
+from airtime.sources import tables
 
 RATIO_COLUMNS = ["spend", "impressions", "responses", "conversions", "revenue", "spot_count",
                  *catalog.RATIOS]
@@ -116,6 +117,12 @@ def hidden_creative_share(spark: SparkSession, base: str,
     return ranking.hidden_creative_share(creative_report(spark, base), n)
 
 
+def tenant_freshness(spark: SparkSession, base: str) -> DataFrame:
+    """Per tenant, how recent its spots and stored payloads are."""
+    return rollups.tenant_freshness(tables.tenants(spark, base), clean_spot_table(spark, base),
+                                    tables.report_payloads(spark, base))
+
+
 def roas_bands(spark: SparkSession, base: str) -> DataFrame:
     return ranking.roas_bands(rollups.long_breakdowns(all_rollups(spark, base)))
 

@@ -180,3 +180,15 @@ def test_late_arrivals(spots):
     report = cleaning.late_arrival_report(spots, days=20).where("client_id = 'acme'").first()
     assert (report["dated_spots"], report["late_spots"], report["max_lag_days"]) == (6, 4, 25)
     assert report["late_spend"] == pytest.approx(1000 + 500 + 250.5 + 100)
+
+
+def test_tenant_freshness(spark, spots):
+    tenants = spark.createDataFrame([("acme",), ("idle",)], "client_id string")
+    payloads = spark.createDataFrame([(1, "other", dt.datetime(2024, 3, 1), "{}")],
+                                     "payload_id bigint, client_id string, fetched_at timestamp, body string")
+    rows = {r["client_id"]: r for r in rollups.tenant_freshness(tenants, spots, payloads).collect()}
+    assert set(rows) == {"acme", "idle", "other"}
+    assert rows["acme"]["spot_rows"] == 7 and rows["acme"]["latest_air_date"] == dt.date(2024, 1, 14)
+    assert rows["acme"]["latest_payload_fetch"] is None
+    assert rows["idle"]["spot_rows"] == 0 and rows["idle"]["latest_spot_arrival"] is None
+    assert rows["other"]["latest_payload_fetch"] == dt.datetime(2024, 3, 1)
