@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtime.functions.measures import trim_ws
+
 # Header of a spot export, and the column each cell becomes.
 CSV_HEADER = ["Date", "Station", "Creative", "Daypart", "Cost", "Impressions", "Responses",
               "sale", "Action_Revenue"]
@@ -22,7 +24,8 @@ CSV_OPTIONS = {"escape": '"', "quote": '"', "mode": "PERMISSIVE"}
 
 # One record: quoted segments (which may span lines) and unquoted runs.
 RECORD_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^"\r\n]++)++'
-QUOTED_SEGMENT = r'"((?:[^"]++|"")*+)"'
+# One cell after a separating comma: a quoted cell or an unquoted run.
+CELL_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def split_records(text: Column) -> Column:
@@ -30,16 +33,26 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0)
 
 
+def raw_cells(record: Column) -> Column:
+    """The cells of a record as written, quotes included."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CELL_PATTERN), 1)
+
+
+def unquote(cell: Column) -> Column:
+    """A cell's text: outer quotes removed and doubled quotes undone."""
+    quoted = (F.length(cell) >= 2) & cell.startswith('"') & cell.endswith('"')
+    inner = F.substring(cell, 2, F.length(cell) - 2)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+
+
 def cell_count(record: Column) -> Column:
     """Number of cells: commas outside quotes plus one."""
-    unquoted = F.regexp_replace(record, QUOTED_SEGMENT, "")
-    return F.size(F.split(unquoted, ",", -1))
+    return F.size(raw_cells(record))
 
 
 def is_blank_record(record: Column) -> Column:
-    """Every cell empty or white space."""
-    inner = F.regexp_replace(record, QUOTED_SEGMENT, "$1")
-    return F.regexp_replace(inner, r"[\s,]", "") == ""
+    """Every cell empty or white space once unquoted."""
+    return F.forall(raw_cells(record), lambda c: trim_ws(unquote(c)) == "")
 
 
 def upload_records(uploads: DataFrame) -> DataFrame:
