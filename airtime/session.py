@@ -73,28 +73,25 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    When it is unset and Spark runs in local mode (tests, laptops) a fresh
-    folder is created and recorded in the session; on a cluster an unset
-    folder is an error, because a machine-local folder would not survive
-    the loss of an executor.
+    When it is unset and Spark runs in local mode (tests, laptops) the
+    session gets a fresh folder, once; on a cluster an unset folder is an
+    error, because a machine-local folder would not survive the loss of an
+    executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or \
-        spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        if not _is_local(spark):
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(root)
+        return root.rstrip("/")
+    if context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="airtime-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="airtime-ckpt-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def output_root(spark: SparkSession) -> str:
