@@ -14,6 +14,7 @@ from airtime.llm import (exact_dedup, mixing, simhash, site_quality, token_count
 from airtime.session import checkpoint_root, materialize
 
 STORE_END_ID = 2
+STORE_VOCABULARY = 49_408
 TOKEN_LIMIT = 512
 
 
@@ -33,10 +34,11 @@ def new_folder(spark: SparkSession, kind: str) -> str:
 def token_store_contents(spark: SparkSession, base: str) -> DataFrame:
     """Write the token ids of all documents to a token store and read it
     back: position, token count and checksum of each document."""
+    kind = token_store.id_type(STORE_VOCABULARY)
     encoded = materialize(token_store.encode_documents(
-        table(spark, base, "documents"), tokenizer_file("word_bpe_49k.json").read_text(), STORE_END_ID))
+        table(spark, base, "documents"), tokenizer_file("word_bpe_49k.json").read_text(), STORE_END_ID, kind))
     path = new_folder(spark, "token-store")
-    token_store.write_token_store(encoded, path)
+    token_store.write_token_store(encoded, path, kind)
     return token_store.read_token_store(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

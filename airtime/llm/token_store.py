@@ -11,6 +11,7 @@ ascending id order, packed), ``ranks`` (token id of each rank) and
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,6 +33,8 @@ GROUP_BYTES = 4_000_000
 #: Byte lengths of the four ids that each control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype("u1") + 1
 COLUMNS = np.arange(4)
+#: ASCII letters, then ASCII symbols without the apostrophe of contractions.
+LETTERS = re.compile(rb"([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 def pack(values: np.ndarray) -> tuple[bytes, bytes]:
@@ -51,51 +54,90 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return cells.view("<u4").ravel()
 
 
+def id_type(vocabulary: int) -> str:
+    """The smallest number type that holds all ids below ``vocabulary``."""
+    return "<u2" if vocabulary <= 1 << 16 else "<u4"
+
+
 class TextEncoder:
-    """Token ids of whole texts, as packed unsigned 32-bit numbers.
+    """Token ids of whole texts, packed as numbers of type ``kind``.
 
     Tokenizers that drop white space encode each word on its own, so the ids
     of a text are those of its words in a row, and words seen before come
-    from a cache.  Other tokenizers encode every text as a whole."""
+    from a cache.  Where letters are lower-cased and kept apart from symbols,
+    new words made of both are encoded part by part.  Other tokenizers encode
+    every text as a whole."""
 
     MARK = "\x01"
 
-    def __init__(self, tokenizer_json: str) -> None:
+    def __init__(self, tokenizer_json: str, kind: str) -> None:
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import CharDelimiterSplit
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer, self.kind = Tokenizer.from_str(tokenizer_json), kind
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         mark = self.ids([self.MARK])[0]
         self.by_word = (len(mark) == 1 and self.ids([" \n\t"]) == [[]]
                         and self.ids(["a\tb 'S"])[0] == sum(self.ids(["a", "b", "'S"]), []))
         self.mark = mark[0] if mark else None
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = CharDelimiterSplit(" ")
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.by_part = bool(self.by_word and suffix and self.ids(["Token,stores!?"])[0] == sum(
+            (self.plain.encode(part, add_special_tokens=False).ids for part in ("token", ",", "stores", "!?")), []))
+        size = self.tokenizer.get_vocab_size()
+        self.ends = np.array([(self.tokenizer.id_to_token(i) or "").endswith(suffix or " ") for i in range(size)])
         self.cache = WordCache(self.encode_words, CACHED_WORDS)
 
     def ids(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Words are encoded many at a time, with a mark between them whose
-        token shows where each word ends."""
+        parts = [LETTERS.fullmatch(word) if self.by_part else None for word in words]
+        letters = list({match[1].lower() for match in parts if match})
+        symbols = list({match[2] for match in parts if match and match[2]})
+        known = dict(zip(letters, self.encode_letters(letters), strict=True)) | {b"": b""}
+        known |= dict(zip(symbols, self.encode_marked(symbols), strict=True))
+        others = iter(self.encode_marked([word for word, match in zip(words, parts, strict=True) if not match]))
+        return [known[match[1].lower()] + known[match[2]] if match else next(others) for match in parts]
+
+    def encode_letters(self, words: list[bytes]) -> list[bytes]:
+        """Lower-case words, many at a time; the last token of each ends it."""
+        out = []
+        for at in range(0, len(words), 500):
+            text = b" ".join(words[at:at + 500]).decode()
+            ids = np.array(self.plain.encode(text, add_special_tokens=False).ids, self.kind)
+            out += self.cut(ids, np.flatnonzero(self.ends[ids]) + 1, 0)
+        return out
+
+    def encode_marked(self, words: list[bytes]) -> list[bytes]:
+        """Any words, many at a time, with a mark between them whose token
+        shows where each word ends."""
         mark = self.MARK.encode()
         plain = [i for i, word in enumerate(words) if mark not in word]
         out: list[bytes] = [b""] * len(words)
         for at in range(0, len(plain), 200):
             part = plain[at:at + 200]
-            ids = np.array(self.ids([f" {self.MARK} ".join(words[i].decode() for i in part)])[0], "<u4")
-            ends = np.append(np.flatnonzero(ids == self.mark), len(ids)).tolist()
-            data, start = ids.tobytes(), 0
-            for i, end in zip(part, ends, strict=True):
-                out[i], start = data[4 * start:4 * end], end + 1
+            ids = np.array(self.ids([f" {self.MARK} ".join(words[i].decode() for i in part)])[0], self.kind)
+            ends = np.append(np.flatnonzero(ids == self.mark), len(ids))
+            for i, own in zip(part, self.cut(ids, ends, 1), strict=True):
+                out[i] = own
         marked = [i for i, word in enumerate(words) if mark in word]
         for i, ids in zip(marked, self.ids([words[i].decode() for i in marked]), strict=True):
-            out[i] = np.array(ids, "<u4").tobytes()
+            out[i] = np.array(ids, self.kind).tobytes()
         return out
 
+    @staticmethod
+    def cut(ids: np.ndarray, ends: np.ndarray, skipped: int) -> list[bytes]:
+        """``ids`` cut at ``ends``, without the ``skipped`` ids after each."""
+        data, size = ids.tobytes(), ids.itemsize
+        starts = [0, *(size * (ends[:-1] + skipped)).tolist()]
+        return [data[start:end] for start, end in zip(starts, (size * ends).tolist(), strict=True)]
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if not self.by_word:
-            return [np.array(x, "<u4").tobytes() for x in self.ids([t.decode() for t in texts])]
+            return [np.array(x, self.kind).tobytes() for x in self.ids([t.decode() for t in texts])]
         out = []
         for part in groups(map(len, texts), GROUP_BYTES):
             words = [text.split() for text in texts[part]]
@@ -105,19 +147,19 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=1)
-def text_encoder(tokenizer_json: str) -> TextEncoder:
+def text_encoder(tokenizer_json: str, kind: str) -> TextEncoder:
     """One encoder for all tasks of a worker."""
-    return TextEncoder(tokenizer_json)
+    return TextEncoder(tokenizer_json, kind)
 
 
-def encode_documents(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
-    """``doc_id`` and ``ids`` (packed unsigned 32-bit, little-endian) of every
-    row of ``docs``, each followed by ``end_id``.  Only ``doc_id`` and
-    ``text`` are read; a null text counts as empty."""
-    end = np.array([end_id], "<u4").tobytes()
+def encode_documents(docs: DataFrame, tokenizer_json: str, end_id: int, kind: str = "<u4") -> DataFrame:
+    """``doc_id`` and ``ids`` (packed numbers of type ``kind``) of every row
+    of ``docs``, each followed by ``end_id``.  Only ``doc_id`` and ``text``
+    are read; a null text counts as empty."""
+    end = np.array([end_id], kind).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer_json)
+        encoder = text_encoder(tokenizer_json, kind)
         for batch in batches:
             ids = [x + end for x in encoder.encode(utf8(batch.column(1)))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
@@ -125,14 +167,14 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataF
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, ids binary")
 
 
-def token_frequencies(encoded: DataFrame) -> DataFrame:
+def token_frequencies(encoded: DataFrame, kind: str) -> DataFrame:
     """How often each token id occurs: ``id``, ``n``.  Tasks count their own
     ids first, so at most one row per id and task is shuffled."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, "i8")
         for batch in batches:
             for ids in batch.column(0).to_pylist():
-                counts = np.bincount(np.frombuffer(ids, "<u4"))
+                counts = np.bincount(np.frombuffer(ids, kind))
                 if len(counts) > len(total):
                     total = np.pad(total, (0, len(counts) - len(total)))
                 total[:len(counts)] += counts
@@ -142,7 +184,7 @@ def token_frequencies(encoded: DataFrame) -> DataFrame:
     return encoded.select("ids").mapInArrow(run, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def write_token_store(encoded: DataFrame, path: str) -> None:
+def write_token_store(encoded: DataFrame, path: str, kind: str = "<u4") -> None:
     """Write the documents of ``encoded`` (see :func:`encode_documents`; it is
     read twice, so it should be stored) as a token store in the new folder
     ``path``, in ascending ``doc_id`` order.  Rows without an id come first;
@@ -151,7 +193,7 @@ def write_token_store(encoded: DataFrame, path: str) -> None:
     The rank table has one row per token of the vocabulary, which bounds what
     passes through the driver."""
     spark = encoded.sparkSession
-    counts = sorted(token_frequencies(encoded).collect(), key=lambda row: (-row.n, row.id))
+    counts = sorted(token_frequencies(encoded, kind).collect(), key=lambda row: (-row.n, row.id))
     ids = np.array([row.id for row in counts], "i8")
     ranks = np.zeros(ids.max(initial=-1) + 1, "u4")
     ranks[ids] = np.arange(len(ids))
@@ -159,11 +201,11 @@ def write_token_store(encoded: DataFrame, path: str) -> None:
                           "rank bigint, id bigint, n bigint").coalesce(1).write.parquet(f"{path}/ranks")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, before, held, size = TaskContext.get().partitionId(), 0, [], 0
+        shard, before, held, size, width = TaskContext.get().partitionId(), 0, [], 0, np.dtype(kind).itemsize
 
         def block() -> pa.RecordBatch:
-            lengths = [len(ids) // 4 for _, ids in held]
-            control, data = pack(ranks[np.frombuffer(b"".join(ids for _, ids in held), "<u4")])
+            lengths = [len(ids) // width for _, ids in held]
+            control, data = pack(ranks[np.frombuffer(b"".join(ids for _, ids in held), kind)])
             return pa.RecordBatch.from_arrays(
                 [pa.array([shard]), pa.array([before]), pa.array([[doc for doc, _ in held]], pa.list_(pa.int64())),
                  pa.array([lengths], pa.list_(pa.int64())), pa.array([control]), pa.array([data])],
@@ -172,7 +214,7 @@ def write_token_store(encoded: DataFrame, path: str) -> None:
         for batch in batches:
             for row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 held.append(row)
-                size += len(row[1]) // 4
+                size += len(row[1]) // width
                 if size >= BLOCK_TOKENS:
                     yield block()
                     before, held, size = before + size, [], 0
