@@ -33,8 +33,9 @@ GROUP_BYTES = 4_000_000
 #: Byte lengths of the four ids that each control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype("u1") + 1
 COLUMNS = np.arange(4)
-#: ASCII letters, then ASCII symbols without the apostrophe of contractions.
-LETTERS = re.compile(rb"([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")
+#: Latin-1 letters in UTF-8, then ASCII symbols without the apostrophe of
+#: contractions.
+LETTERS = re.compile(rb"((?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([!-&(-/:-@\[-`{-~]*)")
 
 
 def pack(values: np.ndarray) -> tuple[bytes, bytes]:
@@ -72,7 +73,7 @@ class TextEncoder:
 
     def __init__(self, tokenizer_json: str, kind: str) -> None:
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import CharDelimiterSplit
+        from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit, Sequence
 
         self.tokenizer, self.kind = Tokenizer.from_str(tokenizer_json), kind
         self.tokenizer.no_truncation()
@@ -82,10 +83,11 @@ class TextEncoder:
                         and self.ids(["a\tb 'S"])[0] == sum(self.ids(["a", "b", "'S"]), []))
         self.mark = mark[0] if mark else None
         self.plain = Tokenizer(self.tokenizer.model)
-        self.plain.pre_tokenizer = CharDelimiterSplit(" ")
+        self.plain.pre_tokenizer = Sequence([CharDelimiterSplit(" "),
+                                             ByteLevel(add_prefix_space=False, use_regex=False)])
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
-        self.by_part = bool(self.by_word and suffix and self.ids(["Token,stores!?"])[0] == sum(
-            (self.plain.encode(part, add_special_tokens=False).ids for part in ("token", ",", "stores", "!?")), []))
+        self.by_part = bool(self.by_word and suffix and self.ids(["Token,Éstores!?"])[0] == sum(
+            (self.plain.encode(part, add_special_tokens=False).ids for part in ("token", ",", "éstores", "!?")), []))
         size = self.tokenizer.get_vocab_size()
         self.ends = np.array([(self.tokenizer.id_to_token(i) or "").endswith(suffix or " ") for i in range(size)])
         self.cache = WordCache(self.encode_words, CACHED_WORDS)
@@ -103,10 +105,10 @@ class TextEncoder:
         return [known[match[1].lower()] + known[match[2]] if match else next(others) for match in parts]
 
     def encode_letters(self, words: list[bytes]) -> list[bytes]:
-        """Lower-case words, many at a time; the last token of each ends it."""
+        """Words of letters, many at a time; the last token of each ends it."""
         out = []
         for at in range(0, len(words), 500):
-            text = b" ".join(words[at:at + 500]).decode()
+            text = b" ".join(words[at:at + 500]).decode().lower()
             ids = np.array(self.plain.encode(text, add_special_tokens=False).ids, self.kind)
             out += self.cut(ids, np.flatnonzero(self.ends[ids]) + 1, 0)
         return out
