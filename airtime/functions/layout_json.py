@@ -18,8 +18,13 @@ MODULE_SCHEMA = ("struct<id: string, name: string, visible: boolean, heatmapEnab
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as a JSON object (``{}`` included)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when the text is one JSON object (``{}`` included) and nothing
+    else.  Read as the only element of an array, text after the object is an
+    error or a second element."""
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>",
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.coalesce(F.json_object_keys(text).isNotNull() & (F.size(alone) == 1) & F.get(alone, 0).isNotNull(),
+                      F.lit(False))
 
 
 def string_id(element_json: Column) -> Column:

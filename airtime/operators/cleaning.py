@@ -65,8 +65,10 @@ def air_weekdays(raw: DataFrame) -> DataFrame:
 def row_digest(raw: DataFrame):
     """SHA-256 of a row's JSON encoding: identical rows share it, and NULL
     and empty text stay different.  Grouping by the digest instead of all
-    columns shuffles 32 bytes per distinct row rather than the whole row."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in raw.columns]),
+    columns shuffles 32 bytes per distinct row rather than the whole row.
+    Times count to the microsecond, which their JSON text would drop."""
+    exact = [F.unix_micros(name).alias(name) if kind == "timestamp" else F.col(name) for name, kind in raw.dtypes]
+    return F.sha2(F.to_json(F.struct(*exact),
                             {"ignoreNullFields": "true"}), 256)
 
 

@@ -10,12 +10,11 @@ maxima are partial aggregations joined back on (tenant, grain)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtime import catalog
 from airtime.functions import formats
-from airtime.operators.joins import join_small
 from airtime.operators.rollups import long_breakdowns
 
 
@@ -90,7 +89,7 @@ def with_heat(shown: DataFrame) -> DataFrame:
     maxima = shown.groupBy("client_id", "grain").agg(
         *[F.greatest(F.lit(0.0), F.max(_metric_value(m))).alias(f"max_{m}")
           for m in catalog.HEAT_METRICS])
-    joined = join_small(shown, maxima, ["client_id", "grain"])
+    joined = shown.join(maxima, ["client_id", "grain"])
 
     def p(metric: str):
         return F.least(F.lit(1.0), _metric_value(metric) /
@@ -154,22 +153,30 @@ def roas_bands(breakdowns: DataFrame) -> DataFrame:
     return out.withColumn("band_position", position)
 
 
+def rounded_ratio(num: str, den: str, digits: int, scale: int = 1) -> Column:
+    """``scale * num / max(den, 1)`` to ``digits`` decimals, half away from
+    zero on the exact value: sums with four decimals are divided as whole
+    numbers, with half the divisor added first."""
+    whole = lambda c: (c * 10000).cast("decimal(24,0)")
+    top = F.abs(whole(F.col(num))) * F.lit(2 * scale * 10 ** digits).cast("decimal(8,0)")
+    bottom = whole(F.greatest(F.col(den), F.lit(1)))
+    rounded = F.call_function("div", top + bottom, bottom * 2).cast("decimal(24,0)") / F.lit(10 ** digits)
+    return (F.when(F.col(num) < 0, -rounded).otherwise(rounded)).cast(f"decimal(24,{digits})")
+
+
 def format_report(exact: DataFrame) -> DataFrame:
     """Export text for breakdown rows whose sums are exact decimals: dollars,
     cost ratios, ROAS, grouped counts and a percentage."""
-    def ratio(num, den, scale=1):
-        return (F.col(num) * scale) / F.greatest(F.col(den), F.lit(1))
-
     return exact.select(
         "client_id", "grain", *catalog.BREAKDOWN_KEY_COLUMNS,
         formats.dollars(F.col("spend")).alias("spend_text"),
         formats.dollars(F.col("revenue")).alias("revenue_text"),
-        formats.dollars(ratio("spend", "impressions", 1000), 2).alias("cpm_text"),
-        formats.dollars(ratio("spend", "conversions"), 2).alias("cpc_text"),
-        formats.dollars(ratio("spend", "responses"), 2).alias("cpr_text"),
-        formats.multiple(ratio("revenue", "spend")).alias("roas_text"),
+        formats.dollars(rounded_ratio("spend", "impressions", 2, 1000), 2).alias("cpm_text"),
+        formats.dollars(rounded_ratio("spend", "conversions", 2), 2).alias("cpc_text"),
+        formats.dollars(rounded_ratio("spend", "responses", 2), 2).alias("cpr_text"),
+        formats.multiple(rounded_ratio("revenue", "spend", 2)).alias("roas_text"),
         formats.grouped(F.col("impressions")).alias("impressions_text"),
         formats.grouped(F.col("responses")).alias("responses_text"),
         formats.grouped(F.col("conversions")).alias("conversions_text"),
         formats.grouped(F.col("spot_count").cast("decimal(20,0)")).alias("spot_count_text"),
-        formats.percent(ratio("conversions", "responses", 100)).alias("resp_conv_rate_text"))
+        formats.percent(rounded_ratio("conversions", "responses", 1, 100)).alias("resp_conv_rate_text"))

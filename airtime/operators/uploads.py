@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from airtime import catalog
 from airtime.functions import dates, measures
-from airtime.operators.joins import join_small
 from airtime.sources.uploads import CELL_COLUMNS, read_spot_csv_rows, upload_records
 
 UPLOAD_MEASURE_CELLS = {"spend": "cost", "impressions": "impressions", "responses": "responses",
@@ -30,8 +29,7 @@ def upload_record_audit(uploads: DataFrame) -> DataFrame:
 
     Repeats are found by a SHA-256 digest of the text: the digest, not the
     text, is shuffled, and the earliest upload per (tenant, digest) is a
-    partial aggregation joined back (broadcast when its counted size is
-    small), so a file uploaded very many times does not gather on one
+    partial aggregation joined back, so a file uploaded very many times does not gather on one
     task."""
     records = upload_records(uploads)
     parsed = records.withColumn(
@@ -53,7 +51,7 @@ def upload_record_audit(uploads: DataFrame) -> DataFrame:
     digests = uploads.select("upload_id", "client_id",
                              F.sha2(F.col("csv_text"), 256).alias("digest"))
     first = digests.groupBy("client_id", "digest").agg(F.min("upload_id").alias("first_id"))
-    repeats = join_small(digests, first, ["client_id", "digest"]).select(
+    repeats = digests.join(first, ["client_id", "digest"]).select(
         "upload_id", "client_id",
         F.when(F.col("first_id") < F.col("upload_id"), F.col("first_id")).alias("repeat_of"))
     out = repeats.join(counts, "upload_id", "left")

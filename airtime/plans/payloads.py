@@ -30,5 +30,5 @@ def tenant_report_documents(spark: SparkSession, base: str) -> DataFrame:
     docs = documents.report_documents(all_rollups(spark, base))
     out = run_folder(spark, "report_documents")
     docs.write.partitionBy("client_id").text(out)
-    written = spark.read.text(out)
+    written = spark.read.schema("value string, client_id string").text(out)
     return written.select("client_id", F.col("value").alias("document"))

@@ -18,15 +18,11 @@ DEFAULT_REFRESH_FROM = "2025-12-01T00:00:00Z"
 DEFAULT_REFRESH_TO = "2026-01-01T00:00:00Z"
 
 
-def _read(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
-
-
 def publish_views(spark: SparkSession, table: DataFrame, views_dir: str) -> DataFrame:
     """Publish rollup views split by tenant and grain as a new version that
     replaces the previous one; returns the published rows."""
     path = storage.write_version(table, views_dir, partition_by=["client_id", "grain"])
-    return _read(spark, path, table)
+    return storage.read_back(spark, path, table)
 
 
 def refresh_rollup_views(spark: SparkSession, base: str, views_dir: str | None = None) -> DataFrame:
@@ -47,12 +43,12 @@ def incremental_rollup_refresh(spark: SparkSession, base: str, t1: str = DEFAULT
     arrived = F.col("ingested_at")
     views_dir = run_folder(spark, "rollup_views_exact")
     exact_t1 = rollups.all_rollups(spots.where(arrived <= F.lit(t1).cast("timestamp")), exact=True)
-    stored = _read(spark, storage.write_version(exact_t1, views_dir,
+    stored = storage.read_back(spark, storage.write_version(exact_t1, views_dir,
                                                 partition_by=["client_id", "grain"]), exact_t1)
     new = spots.where((arrived > F.lit(t1).cast("timestamp")) &
                       (arrived <= F.lit(t2).cast("timestamp")))
     touched = views.refresh_touched(stored, new)
-    changed = _read(spark, storage.write_version(touched, run_folder(spark, "rollup_view_changes")),
+    changed = storage.read_back(spark, storage.write_version(touched, run_folder(spark, "rollup_view_changes")),
                     touched)
     storage.write_version(views.merge_views(stored, changed), views_dir,
                           partition_by=["client_id", "grain"])
@@ -65,15 +61,13 @@ def nightly_report_refresh(spark: SparkSession, base: str) -> DataFrame:
     publish every tenant's report document and configured report.  Each
     step reads the table the previous one wrote, so no lineage is carried
     across steps.  Returns the published configured reports."""
-    clean_path = storage.write_version(
-        cleaning.clean_spots(tables.spot_logs(spark, base)), run_folder(spark, "clean_spots"),
-        partition_by=["client_id"])
-    upload_path = storage.write_version(
-        uploads.ingest_spot_uploads(tables.spot_uploads(spark, base)),
-        run_folder(spark, "upload_spots"), partition_by=["client_id"])
+    delivered = cleaning.clean_spots(tables.spot_logs(spark, base))
+    clean_path = storage.write_version(delivered, run_folder(spark, "clean_spots"), partition_by=["client_id"])
+    uploaded = uploads.ingest_spot_uploads(tables.spot_uploads(spark, base))
+    upload_path = storage.write_version(uploaded, run_folder(spark, "upload_spots"), partition_by=["client_id"])
     shape = ["client_id", "air_date", "station", "creative", "daypart", *catalog.MEASURES]
-    spots = (spark.read.parquet(clean_path).select(*shape)
-             .unionByName(spark.read.parquet(upload_path).select(*shape)))
+    spots = (storage.read_back(spark, clean_path, delivered).select(*shape)
+             .unionByName(storage.read_back(spark, upload_path, uploaded).select(*shape)))
     rollup_table = publish_views(spark, rollups.all_rollups(spots),
                                  run_folder(spark, "rollup_views"))
     configs = config_store.reset_configs(
@@ -89,4 +83,4 @@ def nightly_report_refresh(spark: SparkSession, base: str) -> DataFrame:
     report = reports.configured_report(rollup_table, entries)
     path = storage.write_version(report, run_folder(spark, "configured_reports"),
                                  partition_by=["client_id"])
-    return _read(spark, path, report)
+    return storage.read_back(spark, path, report)

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from airtime import catalog
 from airtime.operators import ranking, rollups
@@ -133,18 +132,13 @@ def channel_roas_ranking(spark: SparkSession, base: str) -> DataFrame:
 
 
 def format_report(spark: SparkSession, base: str) -> DataFrame:
-    """Export text of every breakdown row, published as one CSV export per
-    tenant (one file in each tenant folder); returns the exported rows."""
+    """Export text of every breakdown row.  The rows are stored once; CSV
+    exports, a folder per tenant, are written from them.  Returns the stored
+    rows."""
     exact = rollups.all_rollups(clean_spot_table(spark, base), exact=True)
-    formatted = ranking.format_report(exact.where(F.col("grain").isin(*catalog.BREAKDOWN_GRAINS)))
-    out = run_folder(spark, "report_exports")
-    path = f"{out}/csv"
+    formatted = materialize(ranking.format_report(exact.where(F.col("grain").isin(*catalog.BREAKDOWN_GRAINS))))
     # Station and creative names keep their spaces exactly as delivered.
-    csv_options = {"header": "true", "ignoreLeadingWhiteSpace": "false",
-                   "ignoreTrailingWhiteSpace": "false"}
-    formatted.repartition("client_id").write.partitionBy("client_id").options(**csv_options).csv(path)
-    schema = formatted.schema
-    data_fields = [f for f in schema.fields if f.name != "client_id"]
-    read_schema = StructType(data_fields + [schema["client_id"]])
-    exported = spark.read.schema(read_schema).options(**csv_options).csv(path)
-    return exported.select(*formatted.columns)
+    (formatted.hint("rebalance", F.col("client_id")).write.partitionBy("client_id")
+     .options(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+     .csv(f"{run_folder(spark, 'report_exports')}/csv"))
+    return formatted

@@ -20,8 +20,8 @@ def clean_spot_logs(spark: SparkSession, base: str, table_dir: str | None = None
     tenant as a new version of ``table_dir`` (a new folder when not given),
     fully rewritten on each run; returns the written table."""
     out = table_dir or run_folder(spark, "clean_spots")
-    path = storage.write_version(clean_spot_table(spark, base), out, partition_by=["client_id"])
-    return spark.read.parquet(path).select(*cleaning.CLEAN_SPOT_COLUMNS)
+    spots = clean_spot_table(spark, base).select(*cleaning.CLEAN_SPOT_COLUMNS)
+    return storage.read_back(spark, storage.write_version(spots, out, partition_by=["client_id"]), spots)
 
 
 def clean_measures(spark: SparkSession, base: str) -> DataFrame:

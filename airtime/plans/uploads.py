@@ -20,7 +20,7 @@ def ingest_spot_uploads(spark: SparkSession, base: str) -> DataFrame:
     spots = uploads.ingest_spot_uploads(tables.spot_uploads(spark, base))
     path = storage.write_version(spots, run_folder(spark, "upload_spots"),
                                  partition_by=["client_id"])
-    return spark.read.parquet(path).select(*spots.columns)
+    return storage.read_back(spark, path, spots)
 
 
 def upload_record_audit(spark: SparkSession, base: str) -> DataFrame:

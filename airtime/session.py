@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.airtime.output.dir"
+SPREAD_CONF = "spark.airtime.spread.scans"
 
 
 def build_session(app_name: str = "airtime", master: str | None = None,
@@ -51,15 +52,12 @@ def tune(spark: SparkSession) -> SparkSession:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy parsing at least one partition per core.
-
-    A scan of a few large row groups can come out as fewer partitions than
-    the cluster has cores; then the rows are dealt round-robin over the
-    default parallelism.  On large inputs the scan already has many more
-    partitions than cores and nothing is shuffled."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+    """Deal the rows of a scan over all cores when the setting
+    ``spark.airtime.spread.scans`` is true.  That helps CPU-heavy parsing of
+    small inputs with few row groups; it is off by default, as it adds a
+    shuffle."""
+    if df.sparkSession.conf.get(SPREAD_CONF, "false") == "true":
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
 
 

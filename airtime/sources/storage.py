@@ -11,6 +11,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -32,8 +33,14 @@ def new_version_name() -> str:
 def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None,
                   fmt: str = "parquet") -> str:
     """Write ``df`` as a new version of the table at ``table_dir``; returns
-    the version folder.  Earlier versions stay untouched."""
+    the version folder.  Earlier versions stay untouched.
+
+    Rows are first gathered by the ``partition_by`` columns, so the number of
+    files follows the data: small partitions get one file, and adaptive
+    execution splits large ones."""
     path = f"{table_dir.rstrip('/')}/{new_version_name()}"
+    if partition_by:
+        df = df.hint("rebalance", *[F.col(name) for name in partition_by])
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -41,6 +48,12 @@ def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None
     return path
 
 
+def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The rows stored at ``path`` with the columns and types of ``like``;
+    types of partition columns aren't guessed from folder names."""
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
 def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     """Folder of the newest complete version of a table, or None."""
     fs, hpath = _fs(spark, table_dir)

@@ -14,8 +14,6 @@ SPOT_LOG_DDL = ("spot_id bigint, client_id string, spot_date string, station str
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("airtime-tests", master="local[4]", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="airtime-test-ckpt-"))
     yield session
 
 

@@ -42,18 +42,8 @@ def test_no_python_in_plans(spark, sf001, job):
     assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
 
 
-def test_join_small_checks_size(spark):
-    from airtime.operators.joins import join_small
-    big = spark.range(1000).selectExpr("id % 10 AS k", "id AS v")
-    small = spark.range(10).selectExpr("id AS k", "id * 2 AS w")
-    broadcast = join_small(big, small, ["k"])
-    shuffled = join_small(big, small, ["k"], max_rows=5)
-    def hinted(df):
-        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
-
-    assert hinted(broadcast) and "BroadcastHashJoin" in _plan(broadcast)
-    assert not hinted(shuffled)
-    assert sorted(broadcast.collect()) == sorted(shuffled.collect())
+def test_kpi_cards_read_the_spots_once(spark, sf001):
+    assert _plan(JOBS["kpi_cards"](spark, sf001)).count("spot_logs.parquet") == 1
 
 
 def test_top_creatives_limit_before_shuffle(spark, sf001):
