@@ -26,9 +26,9 @@ from airtime.llm.batches import WordCache, groups, utf8
 #: Tokens after which a block of whole documents is closed.
 BLOCK_TOKENS = 1 << 17
 #: Words whose ids a worker remembers in each of two generations.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 500_000
 #: Bytes of text that are looked up in the word cache at a time.
-GROUP_BYTES = 4_000_000
+GROUP_BYTES = 1_000_000
 
 #: Byte lengths of the four ids that each control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype("u1") + 1

@@ -26,8 +26,11 @@ MARKER = "▁".encode()
 WORD = re.compile(b" *[^ ]+| +")
 #: What an unknown character scores below the lowest piece.
 UNKNOWN_PENALTY = 10.0
-CACHED_WORDS = 500_000
-GROUP_BYTES = 4_000_000
+#: Words whose ids a worker remembers in each of two generations.
+CACHED_WORDS = 400_000
+#: Bytes of text looked up in the cache, and of new words searched, at a time.
+GROUP_BYTES = 1_000_000
+SEARCHED_BYTES = 100_000
 
 
 @dataclass(frozen=True)
@@ -130,6 +133,11 @@ class Unigram:
         return at, width[at]
 
     def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Words are searched some at a time, as all their matching pieces
+        are in memory together."""
+        return [ids for part in groups(map(len, words), SEARCHED_BYTES) for ids in self.best_pieces(words[part])]
+
+    def best_pieces(self, words: list[bytes]) -> list[bytes]:
         """The best pieces of each word, as packed unsigned 32-bit ids.  Of
         equal scores, the path whose last piece is longest wins."""
         marked = [word.replace(b" ", MARKER) for word in words]
