@@ -55,9 +55,13 @@ class WordCache:
         if len(self.young) > self.capacity:
             self.old, self.young = self.young, {}
         missing = words.difference(self.young)
-        known = missing.intersection(self.old)
+        known = self.old.keys() & missing
         for word in known:
             self.young[word] = self.old[word]
         if new := list(missing - known):
             self.young.update(zip(new, self.compute(new), strict=True))
         return self.young
+
+    def remembered(self, words: set[bytes]) -> dict:
+        """The values of those of ``words`` that were computed before."""
+        return {word: values[word] for values in (self.old, self.young) for word in values.keys() & words}

@@ -96,13 +96,21 @@ class TextEncoder:
         return [x.ids for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def encode_words(self, words: list[bytes]) -> list[bytes]:
-        parts = [LETTERS.fullmatch(word) if self.by_part else None for word in words]
-        letters = list({match[1].lower() for match in parts if match})
-        symbols = list({match[2] for match in parts if match and match[2]})
-        known = dict(zip(letters, self.encode_letters(letters), strict=True)) | {b"": b""}
-        known |= dict(zip(symbols, self.encode_marked(symbols), strict=True))
-        others = iter(self.encode_marked([word for word, match in zip(words, parts, strict=True) if not match]))
-        return [known[match[1].lower()] + known[match[2]] if match else next(others) for match in parts]
+        parts = [self.letters_and_symbols(word) for word in words]
+        letters = {part[0] for part in parts if part}
+        symbols = list({part[1] for part in parts if part and part[1]})
+        known = self.cache.remembered(letters)
+        new = list(letters.difference(known))
+        known |= zip(new, self.encode_letters(new), strict=True)
+        ends = {b"": b""} | dict(zip(symbols, self.encode_marked(symbols), strict=True))
+        others = iter(self.encode_marked([word for word, part in zip(words, parts, strict=True) if not part]))
+        return [known[part[0]] + ends[part[1]] if part else next(others) for part in parts]
+
+    def letters_and_symbols(self, word: bytes) -> tuple[bytes, bytes] | None:
+        """The two parts of a word that can be encoded by part, the letters
+        with A-Z lower-cased."""
+        match = LETTERS.fullmatch(word) if self.by_part else None
+        return (match[1].lower(), match[2]) if match else None
 
     def encode_letters(self, words: list[bytes]) -> list[bytes]:
         """Words of letters, many at a time; the last token of each ends it."""
