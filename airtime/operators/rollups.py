@@ -228,11 +228,13 @@ def period_summary(spots: DataFrame, start=None, end=None) -> DataFrame:
     })
 
 
-def report_flags(rollups: DataFrame) -> DataFrame:
-    """Per tenant: more than one creative row, and no daily rows."""
-    return rollups.groupBy("client_id").agg(
-        (F.count_if(F.col("grain") == "creative") > 1).alias("multiple_creatives"),
-        (F.count_if(F.col("grain") == "daily") == 0).alias("no_daily_rows"))
+def report_flags(spots: DataFrame) -> DataFrame:
+    """Per tenant: whether its report has more than one creative, and whether
+    its daily series is empty because no spot is dated."""
+    creatives = spots.groupBy("client_id", "creative").agg(F.count("air_date").alias("dated_spots"))
+    return creatives.groupBy("client_id").agg(
+        (F.count_if(is_known(F.col("creative"))) > 1).alias("multiple_creatives"),
+        (F.sum("dated_spots") == 0).alias("no_daily_rows"))
 
 
 def unattributed_share(spots: DataFrame) -> DataFrame:
@@ -272,18 +274,14 @@ def daily_as_spots(daily: DataFrame) -> DataFrame:
 def tenant_freshness(tenants: DataFrame, spots: DataFrame, payloads: DataFrame) -> DataFrame:
     """Per tenant (from the tenant list, the spots or the payloads): spot
     rows, the latest spot arrival and air date, and the latest stored
-    payload, to find reports that have gone stale.  Each input is
-    aggregated per tenant first, so only one small row per tenant and
-    input is joined."""
-    ids = (tenants.select("client_id").unionByName(spots.select("client_id"))
-           .unionByName(payloads.select("client_id")).distinct())
+    payload, to find reports that have gone stale.  Each input is read once
+    and aggregated per tenant before the rows are combined."""
     spot_stats = spots.groupBy("client_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("spot_rows"),
-        F.max("ingested_at").alias("latest_spot_arrival"),
+        F.count(F.lit(1)).alias("spot_rows"), F.max("ingested_at").alias("latest_spot_arrival"),
         F.max("air_date").alias("latest_air_date"))
-    payload_stats = payloads.groupBy("client_id").agg(
-        F.max("fetched_at").alias("latest_payload_fetch"))
-    out = ids.join(spot_stats, "client_id", "left").join(payload_stats, "client_id", "left")
-    return out.select("client_id", F.coalesce(F.col("spot_rows"), F.lit(0)).cast("bigint")
-                      .alias("spot_rows"), "latest_spot_arrival", "latest_air_date",
-                      "latest_payload_fetch")
+    payload_stats = payloads.groupBy("client_id").agg(F.max("fetched_at").alias("latest_payload_fetch"))
+    rows = (spot_stats.unionByName(payload_stats, allowMissingColumns=True)
+            .unionByName(tenants.select("client_id"), allowMissingColumns=True))
+    return rows.groupBy("client_id").agg(
+        F.coalesce(F.sum("spot_rows"), F.lit(0)).cast("bigint").alias("spot_rows"),
+        *[F.max(c).alias(c) for c in ("latest_spot_arrival", "latest_air_date", "latest_payload_fetch")])

@@ -62,7 +62,7 @@ def period_summary(spark: SparkSession, base: str, start=None, end=None) -> Data
 
 
 def report_flags(spark: SparkSession, base: str) -> DataFrame:
-    return rollups.report_flags(all_rollups(spark, base))
+    return rollups.report_flags(clean_spot_table(spark, base))
 
 
 def unattributed_share(spark: SparkSession, base: str) -> DataFrame:
@@ -82,7 +82,9 @@ def scaled_breakdowns(spark: SparkSession, base: str, m: float = 1.0) -> DataFra
 
 
 def _shown(spark: SparkSession, base: str) -> DataFrame:
-    return ranking.shown_rows(all_rollups(spark, base))
+    """The rows that reports show.  Creatives are cut apart from the other
+    rows, so the rollups are stored first and the spots are read once."""
+    return ranking.shown_rows(materialize(all_rollups(spark, base)))
 
 
 def metric_max(spark: SparkSession, base: str) -> DataFrame:
@@ -90,10 +92,7 @@ def metric_max(spark: SparkSession, base: str) -> DataFrame:
 
 
 def heat_scores(spark: SparkSession, base: str) -> DataFrame:
-    """Heat scores read the rollups twice (rows and their group maxima), so
-    the rollup table is materialized once first."""
-    table = materialize(rollups.all_rollups(clean_spot_table(spark, base)))
-    return ranking.heat_scores(ranking.shown_rows(table))
+    return ranking.heat_scores(_shown(spark, base))
 
 
 def rank_by_metric(spark: SparkSession, base: str, metric: str = "spend",

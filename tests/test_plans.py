@@ -42,8 +42,14 @@ def test_no_python_in_plans(spark, sf001, job):
     assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
 
 
-def test_kpi_cards_read_the_spots_once(spark, sf001):
-    assert _plan(JOBS["kpi_cards"](spark, sf001)).count("spot_logs.parquet") == 1
+@pytest.mark.parametrize("job", ["kpi_cards", "report_flags", "tenant_freshness"])
+def test_jobs_read_the_spots_once(spark, sf001, job):
+    assert _plan(JOBS[job](spark, sf001)).count("spot_logs.parquet") == 1
+
+
+@pytest.mark.parametrize("job", ["metric_max", "rank_by_metric", "heat_scores"])
+def test_rankings_read_stored_rollups(spark, sf001, job):
+    assert "spot_logs.parquet" not in _plan(JOBS[job](spark, sf001))
 
 
 def test_top_creatives_limit_before_shuffle(spark, sf001):
