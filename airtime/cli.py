@@ -62,6 +62,8 @@ JOBS = {
     "top_creatives": rollups.top_creatives,
     "hidden_creative_share": rollups.hidden_creative_share,
     "tenant_freshness": rollups.tenant_freshness,
+    "creative_wearout": rollups.creative_wearout,
+    "station_benchmarks": rollups.station_benchmarks,
     "roas_bands": rollups.roas_bands,
     "format_report": rollups.format_report,
     "channel_roas_ranking": rollups.channel_roas_ranking,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime import catalog
-from airtime.operators import ranking, rollups
+from airtime.operators import comparisons, ranking, rollups
 from airtime.plans.spots import clean_spot_table
 from airtime.session import materialize, run_folder
 from airtime.sources import tables
@@ -121,6 +121,18 @@ def tenant_freshness(spark: SparkSession, base: str) -> DataFrame:
                                     tables.report_payloads(spark, base))
 
 
+def creative_wearout(spark: SparkSession, base: str) -> DataFrame:
+    """How each creative does by weeks since it first aired."""
+    return comparisons.creative_wearout(clean_spot_table(spark, base))
+
+
+def station_benchmarks(spark: SparkSession, base: str) -> DataFrame:
+    """Each tenant's stations beside what other tenants get there."""
+    spots = clean_spot_table(spark, base)
+    return comparisons.station_benchmarks(materialize(
+        rollups.breakdown(spots, "channel", ratios=False, decimal_sums=True)))
+
+
 def roas_bands(spark: SparkSession, base: str) -> DataFrame:
     return ranking.roas_bands(rollups.long_breakdowns(all_rollups(spark, base)))
 

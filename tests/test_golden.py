@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from airtime.operators import cleaning, ranking, rollups
+from airtime.operators import cleaning, comparisons, ranking, rollups
 from tests.conftest import SPOT_LOG_DDL
 
 TS = dt.datetime(2024, 2, 1, 12, 0)
@@ -192,3 +192,22 @@ def test_tenant_freshness(spark, spots):
     assert rows["acme"]["latest_payload_fetch"] is None
     assert rows["idle"]["spot_rows"] == 0 and rows["idle"]["latest_spot_arrival"] is None
     assert rows["other"]["latest_payload_fetch"] == dt.datetime(2024, 3, 1)
+
+
+def test_creative_wearout(spots):
+    rows = {(r["creative"], r["week_no"]): r for r in comparisons.creative_wearout(spots).collect()
+            if r["client_id"] == "acme"}
+    assert set(rows) == {("Hero", 1), ("Promo", 1)}
+    assert rows["Hero", 1]["spend"] == 1350.5 and rows["Hero", 1]["spot_count"] == 3
+    later = comparisons.creative_wearout(spots.withColumn("creative", F.lit("one")))
+    weeks = {r["week_no"]: r["spot_count"] for r in later.collect() if r["client_id"] == "acme"}
+    assert weeks == {1: 5, 2: 1}
+
+
+def test_station_benchmarks(spots):
+    stations = rollups.breakdown(spots, "channel", ratios=False, decimal_sums=True)
+    rows = {(r["client_id"], r["station"]): r for r in comparisons.station_benchmarks(stations).collect()}
+    acme, other = rows["acme", "NEWS"], rows["other", "NEWS"]
+    for ratio in ("cpm", "cpc", "cpr", "roas", "resp_conv_rate"):
+        assert acme[f"peer_{ratio}"] == other[ratio] and other[f"peer_{ratio}"] == acme[ratio]
+    assert rows["acme", "SPORT"]["peers"] == 0 and rows["acme", "SPORT"]["peer_cpm"] is None
