@@ -64,6 +64,7 @@ JOBS = {
     "tenant_freshness": rollups.tenant_freshness,
     "creative_wearout": rollups.creative_wearout,
     "station_benchmarks": rollups.station_benchmarks,
+    "station_daypart_grid": rollups.station_daypart_grid,
     "roas_bands": rollups.roas_bands,
     "format_report": rollups.format_report,
     "channel_roas_ranking": rollups.channel_roas_ranking,

@@ -1,9 +1,10 @@
 """Comparisons over time and between tenants: how creatives wear out with
-age, and how a tenant's stations do beside what others get there."""
+age, how a tenant's stations do beside what others get there, and how each
+station does by daypart."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtime import catalog
@@ -42,3 +43,23 @@ def station_benchmarks(stations: DataFrame) -> DataFrame:
     own = [ratio.alias(name) for name, ratio in ratio_columns().items()]
     peer = [F.when(F.col("peers") > 0, ratio).alias(f"peer_{name}") for name, ratio in ratio_columns("peer_").items()]
     return rows.select("client_id", "station", F.col("spend").cast("double").alias("spend"), *own, "peers", *peer)
+
+
+def station_daypart_grid(pairs: DataFrame) -> DataFrame:
+    """One row per tenant and station with a cell for every daypart that the
+    tenant has on any station, in code point order; a cell without spots
+    holds only its daypart.
+
+    ``pairs`` is the channel by daypart report.  It is read twice, so it
+    should be stored."""
+    values = [c for c in pairs.columns if c not in ("client_id", "station", "daypart")]
+    columns = pairs.groupBy("client_id").agg(F.sort_array(F.collect_set("daypart")).alias("dayparts"))
+    stations = pairs.groupBy("client_id", "station").agg(
+        F.map_from_entries(F.collect_list(F.struct("daypart", F.struct(*values)))).alias("aired"))
+
+    def cell(daypart: Column) -> Column:
+        found = F.try_element_at("aired", daypart)
+        return F.struct(daypart.alias("daypart"), *[found[v].alias(v) for v in values])
+
+    return stations.join(columns, "client_id").select(
+        "client_id", "station", F.transform("dayparts", cell).alias("cells"))

@@ -133,6 +133,11 @@ def station_benchmarks(spark: SparkSession, base: str) -> DataFrame:
         rollups.breakdown(spots, "channel", ratios=False, decimal_sums=True)))
 
 
+def station_daypart_grid(spark: SparkSession, base: str) -> DataFrame:
+    """The channel by daypart report with one row per station."""
+    return comparisons.station_daypart_grid(materialize(channel_daypart_report(spark, base)))
+
+
 def roas_bands(spark: SparkSession, base: str) -> DataFrame:
     return ranking.roas_bands(rollups.long_breakdowns(all_rollups(spark, base)))
 
