@@ -81,3 +81,14 @@ def test_piece_table_has_all_bytes(tokenizer_dir):
     table = unigram.read_pieces(model)
     assert len(table.pieces) == SentencePieceProcessor(model_proto=model).vocab_size()
     assert len(set(table.bytes_ids)) == 256
+
+
+def test_words_score_as_in_the_exact_search_of_the_library(tokenizer_dir):
+    """The model's type is changed from BPE to unigram for the test.  The
+    library's n-best search is exact; its plain search can miss the best path."""
+    model = (tokenizer_dir / "piece_bpe_32k.model").read_bytes()
+    library = SentencePieceProcessor(model_proto=model.replace(b"\x18\x02\x20\x80\xfa\x01", b"\x18\x01\x20\x80\xfa\x01", 1))
+    words = ["the", "ariear", "Erthenin", "internationalisation", "don't", "Straßenbahn", "12,345.67", "étaient"]
+    score = lambda ids: sum(map(library.get_score, ids))
+    for word, ids in zip(words, unigram.Unigram(unigram.read_pieces(model)).encode([w.encode() for w in words]), strict=True):
+        assert score(np.frombuffer(ids, "<u4").tolist()) == score(library.nbest_encode_as_ids(word, 2)[0])
