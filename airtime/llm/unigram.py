@@ -12,10 +12,11 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +28,10 @@ WORD = re.compile(b" *[^ ]+| +")
 #: What an unknown character scores below the lowest piece.
 UNKNOWN_PENALTY = 10.0
 #: Words whose ids a worker remembers in each of two generations.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 #: Bytes of text looked up in the cache, and of new words searched, at a time.
 GROUP_BYTES = 1_000_000
-SEARCHED_BYTES = 100_000
+SEARCHED_BYTES = 50_000
 
 
 @dataclass(frozen=True)
@@ -102,7 +103,7 @@ class Unigram:
     """Encoder and decoder for one piece table."""
 
     def __init__(self, table: PieceTable) -> None:
-        self.base, self.check, self.piece = double_array(table.pieces)
+        self.table = table
         self.scores = np.array(table.scores)
         real = [score for text, score in zip(table.pieces, table.scores, strict=True) if text]
         self.unknown = min(real) - UNKNOWN_PENALTY
@@ -112,14 +113,20 @@ class Unigram:
             self.texts[number] = bytes([byte])
         self.cache = WordCache(self.encode_words, CACHED_WORDS)
 
+    @cached_property
+    def trie(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Built for the first text encoded; decoding does without."""
+        return double_array(self.table.pieces)
+
     def matches(self, data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         """Positions where pieces start, with their ids, by piece length."""
+        base, check, piece = self.trie
         start, state, length = np.arange(len(data)), np.zeros(len(data), "i8"), 0
         while len(start):
-            after = self.base[state] + data[start + length]
-            good = self.check[after] == state
+            after = base[state] + data[start + length]
+            good = check[after] == state
             start, state, length = start[good], after[good], length + 1
-            ends = self.piece[state]
+            ends = piece[state]
             yield start[ends >= 0], ends[ends >= 0], length
             inside = start + length < len(data)
             start, state = start[inside], state[inside]
@@ -224,8 +231,11 @@ def map_column(docs: DataFrame, source: str, target: str, kind: str, table: Piec
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = unigram(table)
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, change(coder, batch.column(at))],
-                                             [*batch.schema.names, target])
+        for whole in batches:
+            sizes = pc.fill_null(pc.binary_length(whole.column(at)), 0).to_pylist()
+            for part in groups(sizes, GROUP_BYTES):
+                batch = whole.slice(part.start, part.stop - part.start)
+                yield pa.RecordBatch.from_arrays([*batch.columns, change(coder, batch.column(at))],
+                                                 [*batch.schema.names, target])
 
     return docs.mapInArrow(run, docs.withColumn(target, F.lit(None).cast(kind)).schema)
