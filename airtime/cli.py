@@ -32,6 +32,7 @@ JOBS = {
     "repeated_spot_report": spots.repeated_spot_report,
     "spot_extract": spots.spot_extract,
     "upsert_spot_versions": spots.upsert_spot_versions,
+    "monthly_billing_check": spots.monthly_billing_check,
     "late_arrival_report": spots.late_arrival_report,
     "stream_spot_ingest": streams.stream_spot_ingest,
     "stream_daily_rollups": streams.stream_daily_rollups,

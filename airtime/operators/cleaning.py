@@ -196,3 +196,19 @@ def spot_extract(spots: DataFrame, client: str, start=None, end=None,
     top = rows.orderBy(*order).limit(limit)
     numbered = top.withColumn("row_no", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return numbered.select("row_no", *CLEAN_SPOT_COLUMNS)
+
+
+def monthly_billing(spots: DataFrame, current: DataFrame) -> DataFrame:
+    """Per tenant, station and month of air date: spend and rows of the
+    ``current`` spots (each spot once, in its latest version), which are
+    billed, beside those of all delivered ``spots``, which reports show."""
+    keys = ["client_id", "station", "month"]
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("client_id", "station", F.trunc("air_date", "month").alias("month")).agg(
+            F.sum("spend").alias(f"{name}_spend"), F.count(F.lit(1)).alias(f"{name}_spots"))
+
+    both = side(current, "billed").unionByName(side(spots, "reported"), allowMissingColumns=True)
+    return both.groupBy(*keys).agg(*[
+        F.coalesce(F.sum(f"{name}_{what}"), F.lit(0)).cast(kind).alias(f"{name}_{what}")
+        for name in ("billed", "reported") for what, kind in (("spend", "double"), ("spots", "bigint"))])

@@ -42,15 +42,16 @@ def top_creatives(creatives: DataFrame, n: int = catalog.TOP_CREATIVES) -> DataF
 
 def hidden_creative_share(creatives: DataFrame, n: int = catalog.TOP_CREATIVES) -> DataFrame:
     """Per tenant: how many creatives and how much spend fall outside the top
-    ``n`` a creative heat map shows.  The ranking is the top_creatives order;
-    the totals are one partial aggregation."""
-    ranked = top_by(creatives, ["client_id"], [F.col("spend").desc(), F.col("creative").asc()], None)
-    hidden = F.col("position") > n
-    out = ranked.groupBy("client_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("creatives"),
-        F.count_if(hidden).cast("bigint").alias("hidden_creatives"),
-        F.sum("spend").alias("total_spend"),
-        F.coalesce(F.sum(F.when(hidden, F.col("spend"))), F.lit(0.0)).alias("hidden_spend"))
+    ``n`` a creative heat map shows: the tenant's total less its top ``n``,
+    in exact decimals.  No task ranks all creatives of a tenant."""
+    spend = F.sum(F.col("spend").cast("decimal(28,4)"))
+    totals = creatives.groupBy("client_id").agg(F.count(F.lit(1)).alias("creatives"), spend.alias("total"))
+    shown = top_creatives(creatives, n).groupBy("client_id").agg(F.count(F.lit(1)).alias("shown"),
+                                                                 spend.alias("shown_spend"))
+    out = totals.join(shown, "client_id").select(
+        "client_id", "creatives", (F.col("creatives") - F.col("shown")).alias("hidden_creatives"),
+        F.col("total").cast("double").alias("total_spend"),
+        (F.col("total") - F.col("shown_spend")).cast("double").alias("hidden_spend"))
     return out.withColumn("hidden_spend_share", F.when(
         F.col("total_spend") != 0, F.col("hidden_spend") / F.col("total_spend")))
 

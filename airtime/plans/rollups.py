@@ -112,7 +112,7 @@ def top_creatives(spark: SparkSession, base: str, n: int = catalog.TOP_CREATIVES
 def hidden_creative_share(spark: SparkSession, base: str,
                           n: int = catalog.TOP_CREATIVES) -> DataFrame:
     """Per tenant, the creatives and spend a creative heat map leaves out."""
-    return ranking.hidden_creative_share(creative_report(spark, base), n)
+    return ranking.hidden_creative_share(materialize(creative_report(spark, base)), n)
 
 
 def tenant_freshness(spark: SparkSession, base: str) -> DataFrame:

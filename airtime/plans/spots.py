@@ -62,6 +62,12 @@ def upsert_spot_versions(spark: SparkSession, base: str, table_dir: str | None =
     return cleaning.current_spots(spark.read.parquet(path))
 
 
+def monthly_billing_check(spark: SparkSession, base: str) -> DataFrame:
+    """What each tenant owes per station and month when every spot counts
+    once at its corrected cost, beside the spend its reports show."""
+    return cleaning.monthly_billing(clean_spot_table(spark, base), upsert_spot_versions(spark, base))
+
+
 def late_arrival_report(spark: SparkSession, base: str, days: int = 14) -> DataFrame:
     """Per tenant, the spots that arrived more than ``days`` days after airing."""
     return cleaning.late_arrival_report(clean_spot_table(spark, base), days)
