@@ -52,6 +52,22 @@ def test_mix_meets_its_targets(spark, docs, nothing):
     assert mixing.mix_sources(docs).count() == 14 and mixing.mix_sources(nothing).count() == 0
 
 
+def test_small_sources_meet_their_targets_in_long_slots(spark, monkeypatch):
+    """One of the small sources is a single document."""
+    rows = spark.range(2000).select(
+        F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 40 + 1).cast("int")).alias("text"),
+        F.when(F.col("id") == 7, "a").when(F.col("id") < 30, "d").when(F.col("id") < 60, "f")
+        .when(F.col("id") % 2 == 0, "b").otherwise("e").alias("source"))
+    for bits in (3, 20):
+        monkeypatch.setattr(mixing, "SLOT_BITS", bits)
+        found = mixing.mix_sources(rows).collect()
+        for source in "abdef":
+            own = [r for r in found if r.source == source]
+            assert 0 <= sum(r.taken for r in own) - own[0].target < 1
+            assert abs(sum(r.copies * r.size for r in own) - own[0].target) <= 40
+        assert all(0 <= r.taken <= 3 * r.size and r.copies <= 3 for r in found)
+
+
 def test_top_k_is_exact(spark, monkeypatch):
     monkeypatch.setattr(topk, "BLOCK_VECTORS", 100)
     random = np.random.default_rng(1)
