@@ -97,16 +97,17 @@ def slot_schedule(sources: DataFrame, cells: int) -> DataFrame:
         "slot", "source", F.col("start").alias("turn"))
 
 
-def mix_sources(docs: DataFrame, seed: int = 42) -> DataFrame:
+def mix_sources(docs: DataFrame, seed: int = 42, key: str = "doc_id") -> DataFrame:
     """``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``
     (of the source), ``taken`` (words the mix takes, repeats counted) and
     ``copies`` (uses of the document's first word).
 
     A null text has no words.  Rows that repeat an id are separate documents;
     those equal in id and text are interchangeable.  The result depends on
-    the rows and the seed alone.  Other columns are not read."""
+    the rows and the seed alone.  Other columns are not read, except ``key``:
+    a bigint that names the rows in the result in place of ``doc_id``."""
     sized = materialize(docs.select(
-        F.col("doc_id").cast("bigint"), F.col("source").cast("string"), word_count(F.col("text")).alias("size"),
+        F.col(key).cast("bigint").alias("doc_id"), F.col("source").cast("string"), word_count(F.col("text")).alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("place")))
     targets = materialize(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))))
     total = targets.agg(F.sum("source_size")).first()[0] or 0
@@ -141,4 +142,4 @@ def mix_sources(docs: DataFrame, seed: int = 42) -> DataFrame:
     empty = placed.filter("size = 0").select("doc_id", "source", "start", "size", F.lit(0).cast("bigint").alias("taken"),
                                              F.lit(0).cast("bigint").alias("copies"))
     return taken.union(empty).join(known, F.col("source").eqNullSafe(F.col("of_source"))).select(
-        "doc_id", "source", "size", "source_size", "target", "taken", "copies")
+        F.col("doc_id").alias(key), "source", "size", "source_size", "target", "taken", "copies")

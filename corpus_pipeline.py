@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime.llm import exact_dedup, mixing, simhash, site_quality, unigram
@@ -15,33 +15,67 @@ from airtime.llm.queries import table, tokenizer_file
 from airtime.session import checkpoint_root, materialize
 
 
-def only(docs: DataFrame, decisions: DataFrame, condition: str) -> DataFrame:
-    """The rows of ``docs`` whose id has a decision that meets ``condition``."""
-    wanted = materialize(decisions.filter(condition).select(F.col("doc_id").alias("wanted_id")).distinct())
-    return docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
+#: Numbers the rows from the first stage to the mix, as ids can be missing or
+#: repeat.
+ROW_KEY = "corpus_row_key"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``ROW_KEY``, stored so that it stays the same."""
+    if ROW_KEY in docs.columns:
+        return docs
+    return materialize(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()))
+
+
+def named_by_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with the row key as id, for operators that decide by id."""
+    return docs.withColumn("doc_id", F.col(ROW_KEY))
+
+
+def only(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose key is in ``keys``."""
+    return docs.join(materialize(keys.select(ROW_KEY)), ROW_KEY, "left_semi")
+
+
+def one_of_each(docs: DataFrame, decisions: DataFrame, group: str, best: Column) -> DataFrame:
+    """One row of each ``group`` of ``decisions``: that with the key ``best``,
+    an aggregate of ``own_id`` and the row key."""
+    ids = docs.select(ROW_KEY, F.col("doc_id").cast("bigint").alias("own_id"))
+    members = decisions.select(F.col("doc_id").alias(ROW_KEY), F.col(group).alias("group")).join(ids, ROW_KEY)
+    return only(docs, members.groupBy("group").agg(best.alias(ROW_KEY)))
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier keeps."""
-    return only(docs, site_quality.site_quality(docs, table(spark, sf_dir, "labels"), "source", "lang"), "kept")
+    docs = keyed(docs)
+    labels = docs.select(ROW_KEY, F.col("doc_id").cast("bigint")).join(table(spark, sf_dir, "labels"), "doc_id").select(
+        F.col(ROW_KEY).alias("doc_id"), "quality")
+    decisions = site_quality.site_quality(named_by_key(docs), labels, "source", "lang")
+    return only(docs, decisions.filter("kept").withColumnRenamed("doc_id", ROW_KEY))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text."""
-    return only(docs, exact_dedup.find_copies(docs), "kept")
+    """One document of each text, that with the largest id."""
+    docs = keyed(docs)
+    return one_of_each(docs, exact_dedup.find_copies(named_by_key(docs)), "keep_id",
+                       F.max(F.struct("own_id", ROW_KEY))[ROW_KEY])
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return only(docs, simhash.near_duplicates(docs, shingle_words=3, distance=2), "doc_id <=> component_id")
+    """One document of each group of near copies, that with the smallest id."""
+    docs = keyed(docs)
+    return one_of_each(docs, simhash.near_duplicates(named_by_key(docs), shingle_words=3, distance=2), "component_id",
+                       F.min(F.struct(F.col("own_id").isNull().alias("no_id"), "own_id", ROW_KEY))[ROW_KEY])
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix uses them, up to 3 times each."""
-    uses = materialize(mixing.mix_sources(docs).filter("copies > 0").groupBy("doc_id").agg(
-        F.max("copies").cast("int").alias("copies")).withColumnRenamed("doc_id", "used_id"))
-    return docs.join(uses, F.col("doc_id").eqNullSafe(F.col("used_id"))).withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    """Documents as often as the mix uses them, up to 3 times each, without
+    the row key, which then would repeat."""
+    docs = keyed(docs)
+    uses = materialize(mixing.mix_sources(docs, key=ROW_KEY).filter("copies > 0").select(
+        ROW_KEY, F.col("copies").cast("int").alias("copies")))
+    return docs.join(uses, ROW_KEY).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+        *[column for column in docs.columns if column != ROW_KEY])
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
