@@ -34,6 +34,19 @@ def test_replies_follow_what_they_quote(spark):
                      (1, 1, 0, None, "Another topic"), (4, 1, 1, 1, "Well"), (5, 5, 0, None, "")]
 
 
+def test_wrapped_and_repeated_quotes_find_their_message(spark, monkeypatch):
+    """Mails made up for the test; turns 0 and 2 are equal."""
+    mails = [(0, "Any news?"), (1, "The first line is long\nand the second ends here.\n\nBye"), (2, "Any news?"),
+             (3, "> The first line\n> is long and the second\n> ends here.\nThanks"), (4, "> Any news?\nNone"),
+             (5, "> The first line is\n> long and the second ends\n> here. Bye\nSee you"), (6, ""), (7, ">> Any\n>> news?\nNo")]
+    rows = spark.createDataFrame([(1, turn, "user", text) for turn, text in mails],
+                                 "conv_id int, turn int, role string, text string")
+    for span in (256, 2):
+        monkeypatch.setattr(quotation, "SPAN_TURNS", span)
+        found = {r.turn: r.parent for r in quotation.reply_ordered(rows).collect()}
+        assert found == {0: None, 1: None, 2: None, 3: 1, 4: 2, 5: 1, 6: None, 7: 2}
+
+
 def test_mix_meets_its_targets(spark, docs, nothing):
     rows = spark.range(3000).select(
         F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 50).cast("int")).alias("text"),
