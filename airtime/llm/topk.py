@@ -22,6 +22,8 @@ from airtime.session import materialize
 #: Vectors in a block of the index, and queries that search it together.
 BLOCK_VECTORS = 16384
 QUERY_BATCH = 256
+#: Queries that are sent to a block together; more go to further tasks.
+SENT_QUERIES = 16384
 #: A segment holds impacts down to this share of those in the one before.
 SEGMENT_STEP = 0.6
 #: Share of query-vector pairs that are worth scoring one by one.
@@ -97,12 +99,17 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     Vectors with the query's id are left out; ties go to the smaller
     ``vec_id``; with fewer than ``k`` others, all are returned.  Rows that
     repeat an id each count.  Every query meets every block of vectors, in
-    which it keeps ``k`` rows."""
-    vectors = materialize(vectors)
+    which it keeps ``k`` rows.  A task holds one block and one batch of
+    queries, both of bounded size."""
+    vectors, queries = materialize(vectors), materialize(queries)
     size = vectors.agg(F.count("*").alias("n"), F.max(F.size("impacts")).alias("width")).first()
     width, blocks = size.width or 0, -(-size.n // BLOCK_VECTORS) or 1
-    placed = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
-    sent = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    batches = -(-queries.count() // SENT_QUERIES) or 1
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    placed = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")).withColumn(
+        "batch", each(batches))
+    sent = queries.withColumn("batch", F.pmod(F.monotonically_increasing_id(), F.lit(batches)).cast("int")).withColumn(
+        "block", each(blocks))
 
     def search(block: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if block.empty or asked.empty:
@@ -112,7 +119,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                              block["vec_id"].to_numpy(), list(segments(own)), k)
         return pd.concat(found)
 
-    found = placed.groupBy("block").cogroup(sent.groupBy("block")).applyInPandas(
+    found = placed.groupBy("block", "batch").cogroup(sent.groupBy("block", "batch")).applyInPandas(
         search, "query_id bigint, vec_id bigint, score bigint")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select(

@@ -96,6 +96,21 @@ def test_top_k_is_exact(spark, monkeypatch):
     assert topk.top_k(vectors.limit(0), vectors.limit(0), 5).count() == 0
 
 
+def test_no_task_gets_more_queries_than_a_batch(spark, monkeypatch):
+    whole = topk.search_block
+
+    def search_few(queries, *others):
+        assert len(queries) <= 10
+        return whole(queries, *others)
+
+    monkeypatch.setattr(topk, "search_block", search_few)
+    monkeypatch.setattr(topk, "SENT_QUERIES", 10, raising=False)
+    vectors = topk.quantise(spark.range(45).coalesce(1).select(
+        F.col("id").alias("vec_id"), F.array(F.col("id").cast("double")).alias("embedding")))
+    found = {(r.query_id, r.vec_id) for r in topk.top_k(vectors, vectors, 1).collect()}
+    assert found == {(i, 44 if i < 44 else 43) for i in range(1, 45)} | {(0, 1)}
+
+
 def test_classifier_is_right_on_held_out_documents(spark, docs, nothing):
     """Made-up prose and shouting; every second document is labelled."""
     words = F.transform(F.sequence(F.lit(1), (F.col("id") % 40 + 9).cast("int")),
