@@ -9,13 +9,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtime.llm import (exact_dedup, mixing, simhash, site_quality, token_counts, token_store, topk, unigram,
-                         warc_archive)
+from airtime.llm import (clustering, exact_dedup, filter_audit, mixing, packing, simhash, site_quality, token_counts,
+                         token_store, topk, unigram, warc_archive)
 from airtime.session import checkpoint_root, materialize
 
 STORE_END_ID = 2
 STORE_VOCABULARY = 49_408
 TOKEN_LIMIT = 512
+PACKED_END_ID = 0
+SEQUENCE_TOKENS = 2048
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -94,3 +96,21 @@ def encoded_pieces(spark: SparkSession, base: str) -> DataFrame:
     return unigram.decode_texts(encoded, model).select(
         "doc_id", (F.octet_length("piece_ids") / 4).cast("bigint").alias("n_pieces"), "piece_ids",
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    return filter_audit.audit_filters(table(spark, base, "documents"), table(spark, base, "labels"))
+
+
+def packed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The place of every document, or of its pieces, in training sequences."""
+    packed = packing.pack_documents(table(spark, base, "documents"), tokenizer_file("byte_bpe_50k.json").read_text(),
+                                    PACKED_END_ID, SEQUENCE_TOKENS)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def clustered_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The 8 clusters of all vectors after 10 rounds."""
+    vectors = clustering.quantise(table(spark, base, "embeddings"), width=64, scale=1024)
+    return clustering.cluster_vectors(vectors, clusters=8, rounds=10, seed=3)
