@@ -33,6 +33,9 @@ JOBS = {
     "spot_extract": spots.spot_extract,
     "upsert_spot_versions": spots.upsert_spot_versions,
     "monthly_billing_check": spots.monthly_billing_check,
+    "spot_extract_all_tenants": spots.spot_extract_all_tenants,
+    "month_comparison": spots.month_comparison,
+    "period_ready_views": spots.period_ready_views,
     "late_arrival_report": spots.late_arrival_report,
     "stream_spot_ingest": streams.stream_spot_ingest,
     "stream_daily_rollups": streams.stream_daily_rollups,
@@ -72,13 +75,16 @@ JOBS = {
     "kpi_cards": reports.kpi_cards,
     "daily_chart_series": reports.daily_chart_series,
     "configured_report": reports.configured_report,
+    "displayed_dashboard": reports.displayed_dashboard,
     "payload_configured_report": reports.payload_configured_report,
     "load_report_payloads": payloads.load_report_payloads,
     "weekday_from_daily": payloads.weekday_from_daily,
     "payload_audit": payloads.payload_audit,
+    "payload_reconciliation": payloads.payload_reconciliation,
     "tenant_report_documents": payloads.tenant_report_documents,
     "refresh_rollup_views": refresh.refresh_rollup_views,
     "incremental_rollup_refresh": refresh.incremental_rollup_refresh,
+    "refresh_stored_views": refresh.refresh_stored_views,
     "nightly_report_refresh": refresh.nightly_report_refresh,
 }
 

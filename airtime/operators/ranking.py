@@ -161,8 +161,9 @@ def rounded_ratio(num: str, den: str, digits: int, scale: int = 1) -> Column:
     whole = lambda c: (c * 10000).cast("decimal(24,0)")
     top = F.abs(whole(F.col(num))) * F.lit(2 * scale * 10 ** digits).cast("decimal(8,0)")
     bottom = whole(F.greatest(F.col(den), F.lit(1)))
-    rounded = F.call_function("div", top + bottom, bottom * 2).cast("decimal(24,0)") / F.lit(10 ** digits)
-    return (F.when(F.col(num) < 0, -rounded).otherwise(rounded)).cast(f"decimal(24,{digits})")
+    # Less its remainder, the sum divides exactly, and decimals hold every result.
+    rounded = ((top + bottom - (top + bottom) % (bottom * 2)) / (bottom * 2)).cast("decimal(32,0)") / F.lit(10 ** digits)
+    return (F.when(F.col(num) < 0, -rounded).otherwise(rounded)).cast(f"decimal(34,{digits})")
 
 
 def format_report(exact: DataFrame) -> DataFrame:

@@ -156,6 +156,8 @@ JOB_PARAMS = {
     "upload_rollups": {"spots_sql": "SELECT * FROM ({{ingest_spot_uploads}})"},
     "incremental_rollup_refresh": {"spots_sql": "SELECT * FROM ({{clean_spots}}) WHERE ingested_at "
                                                 "<= TIMESTAMPTZ '2026-01-01 00:00:00+00'"},
+    "payload_reconciliation": {"spots_sql": "SELECT s.* FROM ({{clean_spots}}) s JOIN ({{latest_payloads}}) p USING (client_id) "
+                                            "WHERE s.ingested_at <= p.fetched_at"},
     "payload_configured_report": {"all_rollups": "SELECT * FROM ({{payload_rollups}})",
                                   "kpi_totals": _PAYLOAD_TOTALS, "daily_totals": _PAYLOAD_DAILY,
                                   "kpi_join": "INNER"},
@@ -215,7 +217,8 @@ def job_sql(name: str, **params: str) -> str:
 def job_names() -> list[str]:
     helpers = {"clean_spots", "breakdowns", "shown_rows", "module_lists", "module_entries",
                "metric_selection", "kpi_values", "daily_metric_selection", "payload_elements",
-               "payload_weekdays", "payload_rollups", "upload_records", "exact_breakdowns"}
+               "payload_weekdays", "payload_rollups", "upload_records", "exact_breakdowns", "spots_by_view_row",
+               "latest_payloads"}
     names = sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in helpers)
     return names + sorted(ALIASES)
 

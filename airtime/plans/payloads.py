@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtime.operators import documents
+from airtime.operators import documents, reconciliation
+from airtime.plans.reports import latest_payload_rollups
 from airtime.plans.rollups import all_rollups
-from airtime.session import run_folder
+from airtime.plans.spots import clean_spot_table
+from airtime.session import materialize, run_folder
 from airtime.sources import payloads, tables
 
 
@@ -30,5 +32,15 @@ def tenant_report_documents(spark: SparkSession, base: str) -> DataFrame:
     docs = documents.report_documents(all_rollups(spark, base))
     out = run_folder(spark, "report_documents")
     docs.write.partitionBy("client_id").text(out)
-    written = spark.read.schema("value string, client_id string").text(out)
-    return written.select("client_id", F.col("value").alias("document"))
+    written = spark.read.text(out)
+    return written.select(F.get_json_object("value", "$.client_id").alias("client_id"), F.col("value").alias("document"))
+
+
+def payload_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """What each tenant was last served beside what its spots gave at that time."""
+    table = tables.report_payloads(spark, base)
+    served = materialize(latest_payload_rollups(table))
+    latest = materialize(table.select("payload_id", "fetched_at").join(
+        served.select("client_id", "payload_id").distinct(), "payload_id"))
+    rebuilt = reconciliation.rebuilt_rollups(clean_spot_table(spark, base), latest)
+    return reconciliation.reconcile(served, rebuilt, latest)

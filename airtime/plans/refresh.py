@@ -3,11 +3,13 @@ rollup views, and the nightly refresh of everything a report reads."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime import catalog
-from airtime.operators import (cleaning, config_store, documents, layouts, reports, rollups,
+from airtime.operators import (cleaning, config_store, documents, layouts, reports, rollups, stored_views,
                                uploads, views)
 from airtime.session import run_folder
 from airtime.sources import storage, tables
@@ -18,6 +20,9 @@ DEFAULT_REFRESH_FROM = "2025-12-01T00:00:00Z"
 DEFAULT_REFRESH_TO = "2026-01-01T00:00:00Z"
 
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
 def publish_views(spark: SparkSession, table: DataFrame, views_dir: str) -> DataFrame:
     """Publish rollup views split by tenant and grain as a new version that
     replaces the previous one; returns the published rows."""
@@ -55,6 +60,34 @@ def incremental_rollup_refresh(spark: SparkSession, base: str, t1: str = DEFAULT
     return views.as_reported(changed)
 
 
+def quarter_starts(first: dt.datetime, last: dt.datetime) -> list[dt.datetime]:
+    """The quarter starts (UTC) from the first at or after ``first`` to the
+    first at or after ``last``."""
+    found, year, month = [], first.year, 1
+    while not found or found[-1] < last:
+        moment = dt.datetime(year, month, 1, tzinfo=dt.timezone.utc)
+        if moment >= first:
+            found.append(moment)
+        year, month = (year + 1, 1) if month == 10 else (year, month + 3)
+    return found
+
+
+def refresh_stored_views(spark: SparkSession, base: str, store: str | None = None,
+                         moments: list[dt.datetime] | None = None) -> DataFrame:
+    """Bring the views kept in ``store`` (a new one when not given) up to each
+    of ``moments``, by default every quarter start in the spots' arrivals;
+    returns what each run changed.  Runs that are already done are skipped."""
+    store = store or run_folder(spark, "stored_views")
+    if moments is None:
+        arrived = F.unix_micros("ingested_at")
+        bounds = tables.spot_logs(spark, base).agg(F.min(arrived), F.max(arrived)).first()
+        moments = [] if bounds[0] is None else quarter_starts(*[EPOCH + dt.timedelta(microseconds=at) for at in bounds])
+    spots = cleaning.clean_spots(tables.spot_logs(spark, base))
+    for moment in sorted(moments):
+        stored_views.refresh(spark, spots, store, (moment - EPOCH) // dt.timedelta(microseconds=1))
+    return stored_views.records(spark, store).drop("changes").withColumn("stored_spend", F.col("stored_spend").cast("double"))
+
+
 def nightly_report_refresh(spark: SparkSession, base: str) -> DataFrame:
     """The scheduled refresh: clean the spot log and ingest uploads, rewrite
     the rollup views from both, apply layout changes and then resets, and

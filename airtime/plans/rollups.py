@@ -154,7 +154,8 @@ def format_report(spark: SparkSession, base: str) -> DataFrame:
     exact = rollups.all_rollups(clean_spot_table(spark, base), exact=True)
     formatted = materialize(ranking.format_report(exact.where(F.col("grain").isin(*catalog.BREAKDOWN_GRAINS))))
     # Station and creative names keep their spaces exactly as delivered.
-    (formatted.hint("rebalance", F.col("client_id")).write.partitionBy("client_id")
+    (formatted.hint("rebalance", F.col("client_id")).withColumn("by_client_id", F.col("client_id"))
+     .write.partitionBy("by_client_id")
      .options(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
      .csv(f"{run_folder(spark, 'report_exports')}/csv"))
     return formatted

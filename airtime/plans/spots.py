@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from airtime.operators import cleaning
+from airtime.operators import cleaning, extracts, filters, periods
 from airtime.session import run_folder
 from airtime.sources import storage, tables
 
@@ -89,3 +90,51 @@ def spot_extract(spark: SparkSession, base: str, client: str | None = None, star
     if client is None:
         client = largest_tenant(tables.spot_logs(spark, base))
     return cleaning.spot_extract(spots, client, start, end, limit)
+
+
+def spot_extract_all_tenants(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
+    """Every tenant's clean spots for an optional date range, oldest first and
+    numbered, published split by tenant; returns the written table."""
+    rows = extracts.numbered_by_tenant(filters.filter_dates(clean_spot_table(spark, base), start, end))
+    path = storage.write_version(rows, run_folder(spark, "spot_extracts"), partition_by=["client_id"])
+    return storage.read_back(spark, path, rows)
+
+
+def store_typed_spots(spark: SparkSession, base: str, table_dir: str) -> str:
+    """Clean all raw spots once into a table split by tenant and month of air
+    date, so that a report over few months of a tenant opens only their files;
+    returns the new version's folder."""
+    spots = clean_spot_table(spark, base).withColumn("month", F.trunc("air_date", "month"))
+    return storage.write_version(spots, table_dir, partition_by=["client_id", "month"])
+
+
+def typed_spots(spark: SparkSession, path: str, client: str | None = None, start=None, end=None) -> DataFrame:
+    """Stored typed spots of one tenant or all, in an optional date range.  The
+    filters on folders leave the files of other tenants and months unopened."""
+    names = spark.read.parquet(path).schema
+    folders = {"by_client_id": StringType(), "by_month": DateType()}
+    rows = spark.read.schema(StructType([StructField(f.name, folders.get(f.name, f.dataType)) for f in names])).parquet(path)
+    if client is not None:
+        rows = filters.filter_client(rows, client)
+        if client:  # An empty name has no folder of its own.
+            rows = rows.where(F.col("by_client_id") == client)
+    if start is not None:
+        rows = rows.where(F.col("by_month") >= F.trunc(F.lit(start).cast("date"), "month"))
+    if end is not None:
+        rows = rows.where(F.col("by_month") <= F.lit(end).cast("date"))
+    return filters.filter_dates(rows, start, end).select(*cleaning.CLEAN_SPOT_COLUMNS, "month")
+
+
+def month_comparison(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
+    """Each tenant's totals and breakdowns by month, beside the month before and
+    the same month a year earlier, from the typed spot table that it stores."""
+    path = store_typed_spots(spark, base, table_dir or run_folder(spark, "typed_spots"))
+    return periods.month_comparison(typed_spots(spark, path))
+
+
+def period_ready_views(spark: SparkSession, base: str) -> DataFrame:
+    """Running totals by day of every tenant and breakdown key, published split
+    by tenant and grain; ``periods.period_rollups`` reads any period from them."""
+    totals = periods.running_totals(clean_spot_table(spark, base))
+    path = storage.write_version(totals, run_folder(spark, "period_views"), partition_by=["client_id", "grain"])
+    return storage.read_back(spark, path, totals)

@@ -39,18 +39,22 @@ def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None
     files follows the data: small partitions get one file, and adaptive
     execution splits large ones."""
     path = f"{table_dir.rstrip('/')}/{new_version_name()}"
-    if partition_by:
-        df = df.hint("rebalance", *[F.col(name) for name in partition_by])
-    writer = df.write.mode("errorifexists").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    save_split(df, path, partition_by or [], fmt)
     return path
 
 
+def save_split(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
+    """Write ``df`` to the new folder ``path``, split by ``partition_by``.  The
+    folders are named for copies of those columns (``by_...``), as a folder
+    name can't tell an empty text from a missing one; the files keep both."""
+    if partition_by:
+        df = df.hint("rebalance", *[F.col(name) for name in partition_by]).withColumns(
+            {f"by_{name}": F.col(name) for name in partition_by})
+    df.write.mode("errorifexists").format(fmt).partitionBy(*[f"by_{name}" for name in partition_by]).save(path)
+
+
 def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """The rows stored at ``path`` with the columns and types of ``like``;
-    types of partition columns aren't guessed from folder names."""
+    """The rows stored at ``path`` with the columns and types of ``like``."""
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
@@ -72,3 +76,17 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
 def read_latest(spark: SparkSession, table_dir: str, fmt: str = "parquet") -> DataFrame | None:
     path = latest_version(spark, table_dir)
     return None if path is None else spark.read.format(fmt).load(path)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The folders in ``path`` by name; none if it doesn't exist."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(f"{path.rstrip('/')}/{status.getPath().getName()}" for status in fs.listStatus(hpath) if status.isDirectory())
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the folder ``path`` has ended."""
+    fs, hpath = _fs(spark, f"{path}/_SUCCESS")
+    return fs.exists(hpath)

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from airtime.operators.cleaning import CLEAN_SPOT_COLUMNS, clean_spots
 from airtime.sources.tables import SPOT_LOGS
@@ -25,14 +24,13 @@ def start_spot_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkp
     present at start has been processed."""
     clean = clean_spots(table_stream(spark, source_dir, SPOT_LOGS))
     clean = clean.repartition("client_id", F.pmod(F.xxhash64("spot_id"), F.lit(FILES_PER_TENANT)))
-    writer = (clean.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_dir).partitionBy("client_id"))
+    # Files keep client_id: a folder name can't tell an empty one from a missing one.
+    writer = (clean.withColumn("by_client_id", F.col("client_id")).writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint_dir).partitionBy("by_client_id"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start(out_dir)
 
 
 def read_clean_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The committed rows of the stream's output."""
-    found = spark.read.parquet(out_dir)
-    types = StructType([StructField("client_id", StringType()) if f.name == "client_id" else f for f in found.schema])
-    return spark.read.schema(types).parquet(out_dir).select(*CLEAN_SPOT_COLUMNS)
+    return spark.read.parquet(out_dir).select(*CLEAN_SPOT_COLUMNS)
