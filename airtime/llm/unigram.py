@@ -16,11 +16,10 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtime.llm.batches import WordCache, groups, utf8
+from airtime.llm.batches import WordCache, groups, slices, utf8
 
 MARKER = "▁".encode()
 #: A word with the spaces before it, or spaces alone.
@@ -31,7 +30,7 @@ UNKNOWN_PENALTY = 10.0
 CACHED_WORDS = 150_000
 #: Bytes of text looked up in the cache, and of new words searched, at a time.
 GROUP_BYTES = 1_000_000
-SEARCHED_BYTES = 50_000
+SEARCHED_BYTES = 100_000
 
 
 @dataclass(frozen=True)
@@ -107,7 +106,7 @@ class Unigram:
         self.scores = np.array(table.scores)
         real = [score for text, score in zip(table.pieces, table.scores, strict=True) if text]
         self.unknown = min(real) - UNKNOWN_PENALTY
-        self.byte_ids = table.bytes_ids
+        self.byte_ids = np.array(table.bytes_ids)
         self.texts = [text or b"" for text in table.pieces]
         for byte, number in enumerate(table.bytes_ids):
             self.texts[number] = bytes([byte])
@@ -146,46 +145,51 @@ class Unigram:
 
     def best_pieces(self, words: list[bytes]) -> list[bytes]:
         """The best pieces of each word, as packed unsigned 32-bit ids.  Of
-        equal scores, the path whose last piece is longest wins."""
-        marked = [word.replace(b" ", MARKER) for word in words]
-        data = np.frombuffer(b"\xff".join(marked) + b"\xff", "u1").astype("i8")
+        equal scores, the path whose last piece is longest wins.
+
+        No piece crosses some of the places between characters, so the parts
+        between those are searched apart.  All parts advance together, each by
+        the pieces that end at the same distance from its start."""
+        data = np.frombuffer(b"\xff".join(word.replace(b" ", MARKER) for word in words) + b"\xff", "u1").astype("i8")
         none = np.zeros(0, "i8")
         found = [(at, ids, np.full(len(at), length)) for at, ids, length in self.matches(data)]
         starts, pieces, lengths = (np.concatenate([none, *column]) for column in zip(*found, strict=True))
-        scores = self.scores[pieces]
         at, width = self.unknown_characters(data, starts, lengths)
+        scores = np.concatenate([self.scores[pieces], np.full(len(at), self.unknown)])
         starts, lengths = np.concatenate([starts, at]), np.concatenate([lengths, width])
         pieces = np.concatenate([pieces, np.full(len(at), -1)])
-        scores = np.concatenate([scores, np.full(len(at), self.unknown)])
-        order = np.argsort((starts + lengths) * 4096 - lengths, kind="stable")
-
-        best: list[float | None] = [None] * (len(data) + 1)
-        back, last = [0] * (len(data) + 1), 0
-        for word in marked:
-            best[last] = 0.0
-            last += len(word) + 1
-        lengths_of, pieces_of = lengths.tolist(), pieces.tolist()
-        for arc, start, length, score in zip(order.tolist(), starts[order].tolist(), lengths[order].tolist(),
-                                             scores[order].tolist(), strict=True):
-            total, end = best[start] + score, start + length
-            if best[end] is None or total > best[end]:
-                best[end], back[end] = total, arc
-
-        ids: list[int] = []
-        edges, end = [0], len(data) - 1
-        for word in reversed(marked):
-            here, end = end, end - len(word)
-            while here > end:
-                arc = back[here]
-                here -= lengths_of[arc]
-                if pieces_of[arc] >= 0:
-                    ids.append(pieces_of[arc])
-                else:
-                    ids += [self.byte_ids[byte] for byte in data[here:here + lengths_of[arc]][::-1].tolist()]
-            edges.append(len(ids))
-            end -= 1
-        packed, size = np.array(ids[::-1], "<u4").tobytes(), len(ids)
-        return [packed[4 * (size - high):4 * (size - low)] for low, high in zip(edges, edges[1:], strict=False)][::-1]
+
+        size, places = len(data) + 2, np.arange(len(data) + 2)
+        crossed = np.cumsum(np.bincount(starts + 1, minlength=size) - np.bincount(starts + lengths, minlength=size)) > 0
+        distance = starts + lengths - np.maximum.accumulate(np.where(crossed, 0, places))[starts]
+        order = np.argsort((distance * size + starts + lengths) * 4096 - lengths)
+        starts, lengths, pieces, scores = starts[order], lengths[order], pieces[order], scores[order]
+        ends, best, back = starts + lengths, np.zeros(size), np.zeros(size, "i8")
+        levels = np.flatnonzero(np.diff(distance[order], prepend=0, append=size + 1)).tolist()
+        for low, high in zip(levels, levels[1:], strict=False):
+            end, total = ends[low:high], best[starts[low:high]] + scores[low:high]
+            first = np.flatnonzero(np.diff(end, prepend=-1))
+            most = np.maximum.reduceat(total, first)
+            reached = np.flatnonzero(total == np.repeat(most, np.diff(first, append=len(end))))
+            reached = reached[np.diff(end[reached], prepend=-1) > 0]
+            back[end[reached]] = reached + low
+            best[end[first]] = np.where(crossed[end[first]], most, 0.0)
+
+        ended = np.zeros(size, bool)
+        ended[ends] = True
+        here, path = np.flatnonzero(ended & ~crossed), [none]
+        while len(here):
+            path.append(back[here])
+            here = starts[path[-1]]
+            here = here[crossed[here]]
+        path = np.concatenate(path)
+        path = path[np.argsort(starts[path])]
+        count = np.where(pieces[path] < 0, lengths[path], 1)
+        inside = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        at, ids = np.repeat(starts[path], count) + inside, np.repeat(pieces[path], count)
+        packed = np.where(ids < 0, self.byte_ids[data[at] & 0xFF], ids).astype("<u4").tobytes()
+        edges = (4 * np.searchsorted(at, np.flatnonzero(data == 0xFF))).tolist()
+        return [packed[low:high] for low, high in zip([0, *edges], edges, strict=False)]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         out = []
@@ -232,9 +236,7 @@ def map_column(docs: DataFrame, source: str, target: str, kind: str, table: Piec
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = unigram(table)
         for whole in batches:
-            sizes = pc.fill_null(pc.binary_length(whole.column(at)), 0).to_pylist()
-            for part in groups(sizes, GROUP_BYTES):
-                batch = whole.slice(part.start, part.stop - part.start)
+            for batch in slices(whole, at, GROUP_BYTES):
                 yield pa.RecordBatch.from_arrays([*batch.columns, change(coder, batch.column(at))],
                                                  [*batch.schema.names, target])
 
