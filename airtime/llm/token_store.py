@@ -60,6 +60,20 @@ def id_type(vocabulary: int) -> str:
     return "<u2" if vocabulary <= 1 << 16 else "<u4"
 
 
+def letter_encoding(tokenizer, suffix: str):
+    """A faster encoder for words of the letters a-z.  It finds the tokens of
+    ``tokenizer`` by their rank; a capital stands for a letter that ends a
+    word, as the tokenizer marks with ``suffix``."""
+    from tiktoken import Encoding
+
+    ranks = {}
+    for token, number in tokenizer.get_vocab(with_added_tokens=False).items():
+        letters = token.removesuffix(suffix)
+        if re.fullmatch("[a-z]+", letters):
+            ranks[(letters if letters == token else letters[:-1] + letters[-1].upper()).encode()] = number
+    return Encoding("letters", pat_str="[a-z]*[A-Z]", mergeable_ranks=ranks, special_tokens={})
+
+
 class TextEncoder:
     """Token ids of whole texts, packed as numbers of type ``kind``.
 
@@ -88,6 +102,8 @@ class TextEncoder:
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         self.by_part = bool(self.by_word and suffix and self.ids(["Token,Éstores!?"])[0] == sum(
             (self.plain.encode(part, add_special_tokens=False).ids for part in ("token", ",", "éstores", "!?")), []))
+        if self.by_part:
+            self.letter_tokens = letter_encoding(self.tokenizer, suffix)
         size = self.tokenizer.get_vocab_size()
         self.ends = np.array([(self.tokenizer.id_to_token(i) or "").endswith(suffix or " ") for i in range(size)])
         self.cache = WordCache(self.encode_words, CACHED_WORDS)
@@ -96,7 +112,8 @@ class TextEncoder:
         return [x.ids for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def encode_words(self, words: list[bytes]) -> list[bytes]:
-        parts = [self.letters_and_symbols(word) for word in words]
+        parts = [(word.lower(), b"") if self.by_part and word.isalpha() else self.letters_and_symbols(word)
+                 for word in words]
         letters = {part[0] for part in parts if part}
         symbols = list({part[1] for part in parts if part and part[1]})
         known = self.cache.remembered(letters)
@@ -114,13 +131,24 @@ class TextEncoder:
 
     def encode_letters(self, words: list[bytes]) -> list[bytes]:
         """Words of letters, many at a time; the last token of each ends it."""
-        out = []
-        for at in range(0, len(words), 500):
-            text = b" ".join(words[at:at + 500]).decode().lower()
-            ids = np.array(self.plain.encode(text, add_special_tokens=False).ids, self.kind)
-            out += self.cut(ids, np.flatnonzero(self.ends[ids]) + 1, 0)
+        out: list[bytes] = [b""] * len(words)
+        plain = [i for i, word in enumerate(words) if word.isascii()]
+        others = [i for i, word in enumerate(words) if not word.isascii()]
+        for places, count, encode in ((plain, 2000, self.ascii_ids), (others, 500, self.plain_ids)):
+            for at in range(0, len(places), count):
+                part = places[at:at + count]
+                ids = np.array(encode([words[i] for i in part]), self.kind)
+                for i, own in zip(part, self.cut(ids, np.flatnonzero(self.ends[ids]) + 1, 0), strict=True):
+                    out[i] = own
         return out
 
+    def ascii_ids(self, words: list[bytes]) -> list[int]:
+        return self.letter_tokens.encode_ordinary(b"".join(
+            [word[:-1] + word[-1:].upper() for word in words]).decode())
+
+    def plain_ids(self, words: list[bytes]) -> list[int]:
+        return self.plain.encode(b" ".join(words).decode().lower(), add_special_tokens=False).ids
+
     def encode_marked(self, words: list[bytes]) -> list[bytes]:
         """Any words, many at a time, with a mark between them whose token
         shows where each word ends."""
