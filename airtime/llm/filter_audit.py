@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtime.llm.batches import byte_planes, from_byte_planes, utf8
+from airtime.llm.batches import byte_planes, from_byte_planes, slices, utf8
 from airtime.session import materialize
 
 #: Too few words, repeated words, capitals, symbols, repeated text.
@@ -34,7 +34,7 @@ LEAST_DISTINCT_PERCENT = 65
 MOST_CAPITALS_PERCENT = 5
 SYMBOLS = re.compile(rb"[#$%&*|]")
 #: Bytes of text after which a shard of whole documents is closed.
-SHARD_BYTES = 16_000_000
+SHARD_BYTES = 8_000_000
 
 DOCUMENT_ARRAYS = "doc_ids array<bigint>, parts array<string>, digests array<binary>, marks array<int>"
 LOCAL_SCHEMA = f"shard bigint, {DOCUMENT_ARRAYS}, entries binary, columns binary, counts binary, words array<binary>"
@@ -66,14 +66,14 @@ def local_shards(docs: DataFrame, part: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, docs, codes, size = TaskContext.get().partitionId() << 32, [], {}, 0
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 2)):
             for doc_id, source, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
                                             utf8(batch.column(2)), strict=True):
                 own = text.split()
                 for word in set(own).difference(codes):
                     codes[word] = len(codes)
                 docs.append((doc_id, source, sha256(text).digest(), character_marks(text),
-                             np.fromiter(map(codes.__getitem__, own), "i8", len(own))))
+                             np.fromiter(map(codes.__getitem__, own), "i4", len(own))))
                 size += len(text)
                 if size >= SHARD_BYTES:
                     yield pa.RecordBatch.from_pylist([close(shard, docs, codes)], schema)
