@@ -100,7 +100,9 @@ def slot_schedule(sources: DataFrame, cells: int) -> DataFrame:
 def mix_sources(docs: DataFrame, seed: int = 42, key: str = "doc_id") -> DataFrame:
     """``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``
     (of the source), ``taken`` (words the mix takes, repeats counted) and
-    ``copies`` (uses of the document's first word).
+    ``places``: the turns of the schedule in which the mix comes to the
+    document, one for each use of its first word.  In the order of their
+    places, the documents of every prefix of the mix are close to the targets.
 
     A null text has no words.  Rows that repeat an id are separate documents;
     those equal in id and text are interchangeable.  The result depends on
@@ -122,7 +124,8 @@ def mix_sources(docs: DataFrame, seed: int = 42, key: str = "doc_id") -> DataFra
             .join(known, F.col("source").eqNullSafe(F.col("of_source")))
             .withColumn("used_block", F.col("turn") % F.col("blocks"))
             .groupBy("of_source", "used_block").agg(
-                F.count_if(~cut).alias("uses"), F.max(F.when(cut, F.col("rest"))).alias("cut_at")))
+                F.count_if(~cut).alias("uses"), F.max(F.when(cut, F.col("rest"))).alias("cut_at"),
+                F.transform(F.sort_array(F.collect_list(F.struct("turn", "slot"))), lambda use: use["slot"]).alias("slots_used")))
 
     placed = materialize(running_start(sized.withColumn("part", F.pmod("place", F.lit(PARTS))), ["source"], "part",
                                        ["place", "doc_id", "size"], "size"))
@@ -133,13 +136,15 @@ def mix_sources(docs: DataFrame, seed: int = 42, key: str = "doc_id") -> DataFra
     whole = F.least(end, (F.col("block") + 1) * slot_size) - begin
     part = F.greatest(F.least(end, F.col("cut_at")) - begin, F.lit(0))
     begins = F.floor(F.col("start") / slot_size) == F.col("block")
+    copies = F.col("uses") + (F.col("start") < F.col("cut_at")).cast("int")
     taken = (pieces.join(uses, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("block") == F.col("used_block")),
                          "left")
              .withColumn("uses", F.coalesce("uses", F.lit(0))).withColumn("cut_at", F.coalesce("cut_at", F.lit(0)))
              .groupBy("doc_id", "source", "start", "size").agg(
                  F.sum(whole * F.col("uses") + part).alias("taken"),
-                 F.max(F.when(begins, F.col("uses") + (F.col("start") < F.col("cut_at")).cast("int"))).alias("copies")))
+                 F.max(F.when(begins & (copies > 0), F.slice("slots_used", 1, copies.cast("int")))).alias("places")))
     empty = placed.filter("size = 0").select("doc_id", "source", "start", "size", F.lit(0).cast("bigint").alias("taken"),
-                                             F.lit(0).cast("bigint").alias("copies"))
+                                             F.lit(None).cast("array<bigint>").alias("places"))
     return taken.union(empty).join(known, F.col("source").eqNullSafe(F.col("of_source"))).select(
-        F.col("doc_id").alias(key), "source", "size", "source_size", "target", "taken", "copies")
+        F.col("doc_id").alias(key), "source", "size", "source_size", "target", "taken",
+        F.coalesce("places", F.array().cast("array<bigint>")).alias("places"))

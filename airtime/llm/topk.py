@@ -48,6 +48,17 @@ def matrix(rows: pd.Series, width: int) -> np.ndarray:
     return out
 
 
+def whole_scores(vectors: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Inner products of rows in whole numbers.  One beyond 64 bits becomes the
+    nearest number that fits."""
+    vectors, queries = vectors.astype("i8"), queries.astype("i8")
+    largest = np.abs(vectors.astype("f8")).max(initial=0) * np.abs(queries.astype("f8")).max(initial=0)
+    if largest * vectors.shape[1] < 2**62:
+        return np.einsum("ij,ij->i", vectors, queries)
+    scores = (vectors.astype(object) * queries.astype(object)).sum(axis=1)
+    return np.array([max(-2**63, min(2**63 - 1, score)) for score in scores], "i8")
+
+
 def segments(vectors: np.ndarray) -> Iterator[tuple[list[tuple[int, np.ndarray, np.ndarray]], np.ndarray]]:
     """The postings by falling absolute impact: in each segment, the vectors
     and impacts of each dimension, and the length of every vector's part that
@@ -66,6 +77,7 @@ def segments(vectors: np.ndarray) -> Iterator[tuple[list[tuple[int, np.ndarray,
 def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
                  index: list, k: int) -> Iterator[pd.DataFrame]:
     """The ``k`` best vectors of a block for each query, itself excluded."""
+    size = np.sqrt((vectors ** 2).sum(axis=1))
     for start in range(0, len(queries), QUERY_BATCH):
         batch, own = queries[start:start + QUERY_BATCH], query_ids[start:start + QUERY_BATCH]
         allowed = ids[:, None] != own
@@ -76,14 +88,14 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
                 scores[at] += impacts[:, None] * batch[:, dim]
             if len(ids) <= k:
                 continue
-            slack = unread[:, None] * length * (1 + 1e-9) + 1e-6
+            slack = (unread[:, None] * (1 + 1e-9) + size[:, None] * 1e-12) * length + 1e-6
             sure = np.where(allowed, scores - slack, -np.inf)
             proven = np.partition(sure, len(ids) - k, axis=0)[len(ids) - k]
             possible = allowed & (scores + slack >= proven)
             if possible.mean() <= RESCORED_SHARE:
                 break
         vector, query = np.nonzero(possible)
-        exact = np.einsum("ij,ij->i", vectors[vector], batch[query]).astype("i8")
+        exact = whole_scores(vectors[vector], batch[query])
         order = np.lexsort((ids[vector], -exact, query))
         query, vector, exact = query[order], vector[order], exact[order]
         rank = np.arange(len(query)) - np.searchsorted(query, query)

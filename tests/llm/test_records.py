@@ -77,8 +77,16 @@ def test_small_sources_meet_their_targets_in_long_slots(spark, monkeypatch):
         for source in "abdef":
             own = [r for r in found if r.source == source]
             assert 0 <= sum(r.taken for r in own) - own[0].target < 1
-            assert abs(sum(r.copies * r.size for r in own) - own[0].target) <= 40
-        assert all(0 <= r.taken <= 3 * r.size and r.copies <= 3 for r in found)
+            assert abs(sum(len(r.places) * r.size for r in own) - own[0].target) <= 40
+        assert all(0 <= r.taken <= 3 * r.size and len(r.places) <= 3 for r in found)
+        uses = sorted((place, r.source, r.size) for r in found for place in r.places)
+        assert all(len(r.places) == len(set(r.places)) for r in found)
+        if bits == 20:  # every prefix of the mix is close to the targets
+            target, taken, total = {r.source: r.target for r in found}, dict.fromkeys("abdef", 0), 0
+            for _, source, size in uses:
+                taken[source], total = taken[source] + size, total + size
+                share = total / sum(target.values())
+                assert all(abs(taken[s] - share * target[s]) <= 400 for s in taken)
 
 
 def test_top_k_is_exact(spark, monkeypatch):
@@ -96,6 +104,15 @@ def test_top_k_is_exact(spark, monkeypatch):
     assert topk.top_k(vectors.limit(0), vectors.limit(0), 5).count() == 0
 
 
+def test_large_scores_are_exact(spark):
+    rows = [(0, [1e7, 0.5, 0.0]), (1, [1e7, 0.5, 0.0]), (2, [1e7, 0.25, 1.0]), (3, [-1e7, 0.0, 0.0]), (4, [1e12, 1e12, 0.0])]
+    vectors = topk.quantise(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"))
+    whole = [[int(x * 256) for x in row] for _, row in rows]
+    score = lambda a, b: max(-2**63, min(2**63 - 1, sum(x * y for x, y in zip(whole[a], whole[b], strict=True))))
+    found = topk.top_k(vectors, vectors.filter("vec_id = 0"), 4).collect()
+    assert sorted((r.vec_id, r.score) for r in found) == [(i, score(0, i)) for i in range(1, 5)]
+
+
 def test_no_task_gets_more_queries_than_a_batch(spark, monkeypatch):
     whole = topk.search_block
 
