@@ -18,6 +18,8 @@ from airtime.session import checkpoint_root, materialize
 #: Numbers the rows from the first stage to the mix, as ids can be missing or
 #: repeat.
 ROW_KEY = "corpus_row_key"
+#: Where the mix uses a row, until it is in order.
+PLACE = "corpus_place"
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -33,8 +35,9 @@ def named_by_key(docs: DataFrame) -> DataFrame:
 
 
 def only(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose key is in ``keys``."""
-    return docs.join(materialize(keys.select(ROW_KEY)), ROW_KEY, "left_semi")
+    """The rows of ``docs`` whose key is in ``keys``.  The join is the same at
+    every size, and the only step of a stage that moves the texts."""
+    return docs.join(materialize(keys.select(ROW_KEY)).hint("merge"), ROW_KEY, "left_semi")
 
 
 def one_of_each(docs: DataFrame, decisions: DataFrame, group: str, best: Column) -> DataFrame:
@@ -69,13 +72,12 @@ def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix uses them, up to 3 times each, without
-    the row key, which then would repeat."""
+    """Documents as often as the mix uses them, up to 3 times each, stored in
+    the order of the mix, without the row key, which then would repeat."""
     docs = keyed(docs)
-    uses = materialize(mixing.mix_sources(docs, key=ROW_KEY).filter("copies > 0").select(
-        ROW_KEY, F.col("copies").cast("int").alias("copies")))
-    return docs.join(uses, ROW_KEY).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
-        *[column for column in docs.columns if column != ROW_KEY])
+    uses = mixing.mix_sources(docs, key=ROW_KEY).select(ROW_KEY, F.explode("places").alias(PLACE))
+    return (docs.join(materialize(uses).hint("merge"), ROW_KEY).repartitionByRange(PLACE)
+            .sortWithinPartitions(PLACE, ROW_KEY).drop(PLACE, ROW_KEY))
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
