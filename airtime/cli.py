@@ -35,6 +35,9 @@ JOBS = {
     "monthly_billing_check": spots.monthly_billing_check,
     "spot_extract_all_tenants": spots.spot_extract_all_tenants,
     "month_comparison": spots.month_comparison,
+    "name_corrections": spots.name_corrections,
+    "spot_row_documents": spots.spot_row_documents,
+    "upload_spot_versions": spots.upload_spot_versions,
     "period_ready_views": spots.period_ready_views,
     "late_arrival_report": spots.late_arrival_report,
     "stream_spot_ingest": streams.stream_spot_ingest,

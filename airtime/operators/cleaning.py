@@ -212,3 +212,22 @@ def monthly_billing(spots: DataFrame, current: DataFrame) -> DataFrame:
     return both.groupBy(*keys).agg(*[
         F.coalesce(F.sum(f"{name}_{what}"), F.lit(0)).cast(kind).alias(f"{name}_{what}")
         for name in ("billed", "reported") for what, kind in (("spend", "double"), ("spots", "bigint"))])
+
+
+VERSION_COLUMNS = ["client_id", "air_date", "station", "creative", "daypart", *catalog.MEASURES, "source", "version_at"]
+
+
+def spot_versions(raw: DataFrame, source: str, time: str) -> DataFrame:
+    """Typed versions of spots from delivered or uploaded raw rows.  ``_version``
+    orders them: by time, uploaded before delivered, then by the raw texts."""
+    key = F.struct(F.col(time).alias("version_at"), F.lit(source == "uploaded").alias("uploaded"),
+                   *[F.col(name) for name in [*RAW_TEXT_COLUMNS, "client_id"]])
+    typed = clean_spots(raw.withColumn("ingested_at", F.col(time)), carry={"source": F.lit(source), "_version": key})
+    return typed.withColumnRenamed("ingested_at", "version_at")
+
+
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """The greatest version of each spot, whole.  Merging rows again, in any
+    order or batches, gives the same table."""
+    best = versions.groupBy("spot_id").agg(F.max(F.struct("_version", *VERSION_COLUMNS)).alias("best"))
+    return best.select("spot_id", *[F.col("best")[name].alias(name) for name in [*VERSION_COLUMNS, "_version"]])

@@ -33,3 +33,31 @@ def numbered_by_tenant(spots: DataFrame) -> DataFrame:
                           .alias("shift"))
     return stored.join(starts, ["client_id", "range"]).withColumn("row_no", F.col("place") + F.col("shift")).select(
         *EXTRACT_COLUMNS)
+
+
+def row_documents(numbered: DataFrame, characters: int = 100_000, block_rows: int = 2000) -> DataFrame:
+    """Each tenant's numbered spots as one JSON array, cut into parts of at
+    most ``characters`` characters: ``client_id``, ``part_no`` from 1, ``text``.
+
+    Tasks write blocks of rows, and only the blocks' lengths are added up per
+    tenant, so neither memory nor sorting grows with a tenant's rows."""
+    fields = {"Date": F.date_format("air_date", "yyyy-MM-dd"), "Station": F.col("station"), "Creative": F.col("creative"),
+              "Daypart": F.col("daypart"), "Cost": F.col("spend"), "Impressions": F.col("impressions"),
+              "Responses": F.col("responses"), "sale": F.col("conversions"), "Action_Revenue": F.col("revenue")}
+    row = F.to_json(F.struct(*[value.alias(name) for name, value in fields.items()]), {"ignoreNullFields": "false"})
+    block = F.floor((F.col("row_no") - 1) / block_rows)
+    rows = F.transform(F.sort_array(F.collect_list(F.struct("row_no", row.alias("row")))), lambda x: x["row"])
+    begin = F.when(F.col("block") == 0, "[").otherwise(",")
+    blocks = materialize(numbered.groupBy("client_id", block.alias("block")).agg(rows.alias("rows")).select(
+        "client_id", "block", F.concat(begin, F.array_join("rows", ",")).alias("text")))
+    order = Window.partitionBy("client_id").orderBy("block")
+    sizes = blocks.select("client_id", "block", F.length("text").alias("size")).select(
+        "client_id", "block", F.lead("block").over(order).isNull().alias("last"), "size")
+    parts = F.ceil((F.col("size") + F.col("last").cast("int")) / characters)
+    placed = sizes.withColumn("parts", parts).select("client_id", "block", "last", "parts", F.coalesce(F.sum("parts").over(
+        order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
+    whole = F.concat("text", F.when(F.col("last"), "]").otherwise(""))
+    return blocks.join(placed, ["client_id", "block"]).select(
+        "client_id", "before", whole.alias("text"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).select(
+        "client_id", (F.col("before") + F.col("part") + 1).cast("int").alias("part_no"),
+        F.substr("text", (F.col("part") * characters + 1).cast("int"), F.lit(characters)).alias("text"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from airtime.operators import cleaning, extracts, filters, periods
+from airtime.operators import cleaning, extracts, filters, names, periods
 from airtime.session import run_folder
 from airtime.sources import storage, tables
 
@@ -138,3 +138,31 @@ def period_ready_views(spark: SparkSession, base: str) -> DataFrame:
     totals = periods.running_totals(clean_spot_table(spark, base))
     path = storage.write_version(totals, run_folder(spark, "period_views"), partition_by=["client_id", "grain"])
     return storage.read_back(spark, path, totals)
+
+
+def spot_row_documents(spark: SparkSession, base: str, n: int = 100_000) -> DataFrame:
+    """Each tenant's spots as a JSON document in parts of at most ``n``
+    characters, published split by tenant; returns the written parts."""
+    parts = extracts.row_documents(extracts.numbered_by_tenant(clean_spot_table(spark, base)), n)
+    path = storage.write_version(parts, run_folder(spark, "spot_documents"), partition_by=["client_id"])
+    return storage.read_back(spark, path, parts)
+
+
+def name_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """Stations, creatives and dayparts that reports split over several spellings."""
+    return names.name_corrections(clean_spot_table(spark, base))
+
+
+def upload_spot_versions(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
+    """Merge delivered spots and the rows of uploaded sheets into the
+    current-spots table in ``table_dir`` (a new one when not given) and return
+    it.  Sheet rows that name no spot are set aside in a table of their own."""
+    table_dir = table_dir or run_folder(spark, "current_spots")
+    sheets = tables.read_table(spark, base, tables.SPOT_SHEET_ROWS)
+    storage.write_version(sheets.where("spot_id is null"), f"{table_dir}/set_aside")
+    versions = cleaning.spot_versions(tables.spot_logs(spark, base), "delivered", "ingested_at").unionByName(
+        cleaning.spot_versions(sheets.where("spot_id is not null"), "uploaded", "uploaded_at"))
+    current = storage.read_latest(spark, f"{table_dir}/spots")
+    merged = cleaning.latest_versions(versions if current is None else current.unionByName(versions))
+    path = storage.write_version(merged, f"{table_dir}/spots")
+    return spark.read.parquet(path).select("spot_id", *cleaning.VERSION_COLUMNS)

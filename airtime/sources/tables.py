@@ -17,6 +17,7 @@ TENANTS = "tenants"
 DASHBOARD_CONFIGS = "dashboard_configs"
 CONFIG_CHANGES = "config_changes"
 CONFIG_RESETS = "config_resets"
+SPOT_SHEET_ROWS = "spot_sheet_rows"
 
 RAW_SPOT_COLUMNS = ["spot_id", "client_id", "spot_date", "station", "creative", "daypart",
                     "cost", "impressions", "responses", "sale", "action_revenue", "ingested_at"]

@@ -2,6 +2,7 @@
 made up for the tests."""
 
 import datetime as dt
+import json
 from collections import Counter
 from decimal import Decimal
 from pathlib import Path
@@ -9,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from airtime.operators import cleaning, extracts, periods, reconciliation, reports, rollups, stored_views, views
+from airtime.operators import cleaning, extracts, names, periods, reconciliation, reports, rollups, stored_views, views
 from airtime.plans import imports
 from airtime.plans import spots as spot_plans
 from airtime.sources import storage
@@ -195,3 +196,29 @@ def test_very_large_ratios_are_written_in_full(spark):
     row = format_report(exact).first()
     assert (row.cpm_text, row.cpc_text, row.cpr_text) == (
         "$99,000,000,000,000,000.00", "$99,000,000,000,000.00", "$33,000,000,000,000.00")
+
+
+def test_row_documents_hold_every_spot_in_order(clean):
+    numbered = extracts.numbered_by_tenant(clean)
+    expected = {}
+    for row in sorted(numbered.collect(), key=lambda row: row.row_no):
+        expected.setdefault(row.client_id, []).append(
+            {"Date": row.air_date and row.air_date.isoformat(), "Station": row.station, "Creative": row.creative, "Daypart": row.daypart,
+             "Cost": row.spend, "Impressions": row.impressions, "Responses": row.responses, "sale": row.conversions,
+             "Action_Revenue": row.revenue})
+    for characters, block_rows in ((100_000, 2000), (100_000, 7), (50, 10)):
+        parts = extracts.row_documents(numbered, characters, block_rows).collect()
+        assert all(0 < len(part.text) <= characters for part in parts)
+        for client, rows in expected.items():
+            own = sorted((part.part_no, part.text) for part in parts if part.client_id == client)
+            assert [number for number, _ in own] == list(range(1, len(own) + 1))
+            assert json.loads("".join(text for _, text in own), parse_float=Decimal) == rows
+
+
+def test_spellings_of_one_name_are_found(spark):
+    stations = ["NEWS", "NEWS", "news", " News\u00a0", "N EWS", "Caf\u00e9", "cafe\u0301", "Cafe", None, "", "a  b", "a\tb"]
+    spots = cleaning.clean_spots(spark.createDataFrame(
+        [raw_spot(i, station=name, creative="one") for i, name in enumerate(stations)], SPOT_LOG_DDL))
+    found = {r.spelling: (r.use_spelling, r.spots, r.spend) for r in names.name_corrections(spots).collect()}
+    assert found == {"NEWS": ("NEWS", 2, 20.0), "news": ("NEWS", 1, 10.0), " News\u00a0": ("NEWS", 1, 10.0),
+                     "Caf\u00e9": ("Caf\u00e9", 1, 10.0), "cafe\u0301": ("Caf\u00e9", 1, 10.0), "a  b": ("a\tb", 1, 10.0), "a\tb": ("a\tb", 1, 10.0)}
