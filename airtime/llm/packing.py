@@ -22,6 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtime.llm.batches import slices
+from airtime.llm.token_store import id_type
 from airtime.session import materialize
 
 #: How byte-level tokenizers of this family cut texts before merging bytes.
@@ -66,16 +68,17 @@ def byte_encoder(tokenizer_json: str) -> ByteEncoder:
     return ByteEncoder(tokenizer_json)
 
 
-def cut_documents(docs: DataFrame, tokenizer_json: str, end_id: int, size: int) -> DataFrame:
+def cut_documents(docs: DataFrame, tokenizer_json: str, end_id: int, size: int, kind: str) -> DataFrame:
     """The pieces of all documents, each followed by ``end_id``, with at most
-    ``size`` ids.  ``task`` and ``turn`` number the pieces of each length."""
+    ``size`` ids, packed as numbers of type ``kind``.  ``task`` and ``turn``
+    number the pieces of each length."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, task = byte_encoder(tokenizer_json).ids, TaskContext.get().partitionId()
         seen = [0] * (size + 1)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 1)):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = np.array([*encode(text or ""), end_id], "<u4")
+                ids = np.array([*encode(text or ""), end_id], kind)
                 edges = [0, *range((len(ids) - 1) % size + 1, len(ids) + 1, size)]
                 for piece, (start, end) in enumerate(zip(edges, edges[1:], strict=False)):
                     rows.append((doc_id, piece, start, end - start, seen[end - start], ids[start:end].tobytes()))
@@ -188,7 +191,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, size: int)
 
     A null text counts as empty and holds only ``end_id``.  Rows that repeat an
     id are packed one by one.  Other columns are not read."""
-    pieces = materialize(cut_documents(docs, tokenizer_json, end_id, size))
+    kind = id_type(max(end_id + 1, byte_encoder(tokenizer_json).fast.n_vocab))
+    pieces = materialize(cut_documents(docs, tokenizer_json, end_id, size, kind))
     counts = materialize(pieces.groupBy("length", "task").agg(F.count("*").alias("n")))
     histogram = np.zeros(size + 1, "i8")
     for row in counts.groupBy("length").agg(F.sum("n").alias("n")).collect():
@@ -205,7 +209,9 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, size: int)
                 place[here] = low + np.searchsorted(first[low:high], turn[here], side="right") - 1
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(name) for name in ("doc_id", "piece", "start", "length")),
-                 pa.array(sequence[place] + turn - first[place]), pa.array(offset[place]), batch.column("ids")],
+                 pa.array(sequence[place] + turn - first[place]), pa.array(offset[place]),
+                 pa.array([np.frombuffer(ids, kind).astype("<u4").tobytes() for ids in batch.column("ids").to_pylist()],
+                          pa.binary())],
                 ["doc_id", "piece", "start", "length", "sequence_id", "offset", "ids"])
 
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
