@@ -79,6 +79,7 @@ JOBS = {
     "daily_chart_series": reports.daily_chart_series,
     "configured_report": reports.configured_report,
     "displayed_dashboard": reports.displayed_dashboard,
+    "reports_as_served": reports.reports_as_served,
     "payload_configured_report": reports.payload_configured_report,
     "load_report_payloads": payloads.load_report_payloads,
     "weekday_from_daily": payloads.weekday_from_daily,

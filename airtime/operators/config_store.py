@@ -10,7 +10,7 @@ task; replaying a batch on its own result changes nothing."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtime.functions.layout_json import is_json_object
@@ -78,3 +78,27 @@ def reset_configs(configs: DataFrame, resets: DataFrame) -> DataFrame:
     """Drop the saved configs of tenants with a reset request (exact match)."""
     return configs.join(resets.select("client_id").distinct(), "client_id", "left_anti") \
         .select(*SNAPSHOT_COLUMNS)
+
+
+def layouts_in_force(moments: DataFrame, configs: DataFrame, changes: DataFrame, resets: DataFrame) -> DataFrame:
+    """``moments`` (``client_id`` and the time ``at``, other columns kept) with
+    the ``layout_json`` that the tenant had saved by then; NULL where it had none
+    or had reset it since.
+
+    Each tenant's changes, resets and moments are put in order of time once,
+    and every moment takes the last change and reset before it.  So neither
+    is ever paired with all moments of a tenant."""
+    change = F.struct(F.col("changed_at").alias("updated_at"), "layout_json")
+    events = (accepted_changes(changes).select("client_id", F.col("changed_at").alias("at"), F.lit(0).alias("turn"), "seq",
+                                               change.alias("change"))
+              .unionByName(resets.select("client_id", F.col("requested_at").alias("at"), F.lit(0).alias("turn"),
+                                         F.col("requested_at").alias("reset_at")), allowMissingColumns=True)
+              .unionByName(moments.select("client_id", "at", F.lit(1).alias("turn"), F.struct(*moments.columns).alias("moment")),
+                           allowMissingColumns=True))
+    past = Window.partitionBy("client_id").orderBy("at", "turn", "seq").rowsBetween(Window.unboundedPreceding, 0)
+    known = events.withColumns({"change": F.last("change", ignorenulls=True).over(past), "reset_at": F.max("reset_at").over(past)})
+    saved = configs.select("client_id", "created_at", F.struct("updated_at", "layout_json").alias("saved"))
+    row = F.coalesce("change", F.when(F.col("created_at") <= F.col("at"), F.col("saved")))
+    return (known.where("moment is not null").join(saved, "client_id", "left").withColumn("row", row)
+            .select("moment.*", F.when(F.coalesce(F.col("reset_at") <= F.col("row.updated_at"), F.lit(True)),
+                                       F.col("row.layout_json")).alias("layout_json")))

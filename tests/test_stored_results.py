@@ -10,8 +10,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from airtime.operators import cleaning, extracts, names, periods, reconciliation, reports, rollups, stored_views, views
+from airtime.operators import cleaning, config_store, extracts, names, periods, reconciliation, reports, rollups, stored_views, views
 from airtime.plans import imports
+from airtime.plans import reports as report_plans
 from airtime.plans import spots as spot_plans
 from airtime.sources import storage
 from tests.conftest import SPOT_LOG_DDL
@@ -222,3 +223,37 @@ def test_spellings_of_one_name_are_found(spark):
     found = {r.spelling: (r.use_spelling, r.spots, r.spend) for r in names.name_corrections(spots).collect()}
     assert found == {"NEWS": ("NEWS", 2, 20.0), "news": ("NEWS", 1, 10.0), " News\u00a0": ("NEWS", 1, 10.0),
                      "Caf\u00e9": ("Caf\u00e9", 1, 10.0), "cafe\u0301": ("Caf\u00e9", 1, 10.0), "a  b": ("a\tb", 1, 10.0), "a\tb": ("a\tb", 1, 10.0)}
+
+
+def test_each_moment_meets_the_layout_of_its_time(spark):
+    day = lambda number: dt.datetime(2024, 3, number, tzinfo=UTC)
+    moments = spark.createDataFrame([(client, day(n), n) for client in ("acme", "beta", "new") for n in (1, 3, 5, 7, 9)],
+                                    "client_id string, at timestamp, n int")
+    configs = spark.createDataFrame([("1", "acme", "saved", day(2), day(2)), ("2", "beta", "old", day(1), day(1))],
+                                    "id string, client_id string, layout_json string, updated_at timestamp, created_at timestamp")
+    changes = spark.createDataFrame(
+        [(1, "acme", '{"a": 5}', day(5), "admin"), (2, "acme", '{"a": 6}', day(5), "admin"), (3, "acme", '{"a": 7}', day(7), "editor"),
+         (4, "new", '{"n": 4}', day(4), "admin")], "seq bigint, client_id string, layout_json string, changed_at timestamp, role string")
+    resets = spark.createDataFrame([("acme", day(8)), ("beta", day(3)), ("new", day(2))], "client_id string, requested_at timestamp")
+    found = {(r.client_id, r.n): r.layout_json for r in config_store.layouts_in_force(moments, configs, changes, resets).collect()}
+    assert found == {("acme", 1): None, ("acme", 3): "saved", ("acme", 5): '{"a": 6}', ("acme", 7): '{"a": 6}', ("acme", 9): None,
+                     ("beta", 1): "old", ("beta", 3): None, ("beta", 5): None, ("beta", 7): None, ("beta", 9): None,
+                     ("new", 1): None, ("new", 3): None, ("new", 5): '{"n": 4}', ("new", 7): '{"n": 4}', ("new", 9): '{"n": 4}'}
+
+
+def test_served_reports_equal_a_run_with_that_payload_alone(spark, data_root, scratch):
+    base = data_root + "/sf0.001"
+    found = report_plans.reports_as_served(spark, base)
+    payload = found.agg(F.min("payload_id")).first()[0]
+    read = lambda name: spark.read.parquet(f"{base}/{name}.parquet")
+    one = read("report_payloads").where(F.col("payload_id") == payload)
+    row = one.select("client_id", F.unix_micros("fetched_at").alias("at")).first()
+    snapshot = config_store.layouts_as_of(read("dashboard_configs").where(F.unix_micros("created_at") <= row.at),
+                                          read("config_changes"), F.timestamp_micros(F.lit(row.at)))
+    gone = read("config_resets").where(F.unix_micros("requested_at") <= row.at).groupBy("client_id").agg(F.max("requested_at").alias("r"))
+    kept = snapshot.join(gone, "client_id", "left").where("r is null or r <= updated_at").drop("r")
+    for name, table in (("report_payloads", one), ("dashboard_configs", kept.where(F.col("client_id") == row.client_id)),
+                        ("tenants", read("tenants").where(F.col("client_id") == row.client_id))):
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    expected = report_plans.payload_configured_report(spark, scratch)
+    assert exactly(found.where(F.col("payload_id") == payload), *expected.columns) == exactly(expected) != Counter()
