@@ -37,6 +37,7 @@ JOBS = {
     "month_comparison": spots.month_comparison,
     "name_corrections": spots.name_corrections,
     "spot_row_documents": spots.spot_row_documents,
+    "response_drivers": spots.response_drivers,
     "upload_spot_versions": spots.upload_spot_versions,
     "period_ready_views": spots.period_ready_views,
     "late_arrival_report": spots.late_arrival_report,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from airtime.operators import cleaning, extracts, filters, names, periods
+from airtime.operators import attribution, cleaning, extracts, filters, names, periods
 from airtime.session import run_folder
 from airtime.sources import storage, tables
 
@@ -153,6 +153,12 @@ def name_corrections(spark: SparkSession, base: str) -> DataFrame:
     return names.name_corrections(clean_spot_table(spark, base))
 
 
+def response_drivers(spark: SparkSession, base: str) -> DataFrame:
+    """What each station, creative and daypart contributes to responses by itself,
+    so that a creative isn't praised for the good stations it ran on."""
+    return attribution.response_drivers(clean_spot_table(spark, base))
+
+
 def upload_spot_versions(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
     """Merge delivered spots and the rows of uploaded sheets into the
     current-spots table in ``table_dir`` (a new one when not given) and return
