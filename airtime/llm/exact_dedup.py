@@ -28,6 +28,9 @@ from airtime.session import materialize
 #: Documents whose fingerprints a task sends together.
 CHUNK_ROWS = 1 << 17
 FINGERPRINT_BITS = 48
+#: Documents for which there is one owner at least, so that the fingerprints an
+#: owner receives stay bounded.
+OWNER_ROWS = 1 << 22
 
 SLICE_SCHEMA = ("chunk string, owner int, n int, remainder_bits int, quotients binary, remainders binary, "
                 "doc_ids array<bigint>, digests binary, slots binary")
@@ -122,7 +125,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
     A null text counts as empty.  Rows that repeat both id and text are
     counted, and share one decision.  A row without an id stays only if no
     equal text has one.  Only ``doc_id`` and ``text`` are read."""
-    owners = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    owners = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-docs.count() // OWNER_ROWS))
     slices = materialize(fingerprint_slices(docs, owners))
     answers = (slices.select("chunk", "owner", "n", "remainder_bits", "quotients", "remainders")
                .groupBy("owner").applyInPandas(shared_bitmaps, "chunk string, owner int, shared binary"))

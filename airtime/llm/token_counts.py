@@ -22,11 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtime.llm.batches import byte_planes, from_byte_planes, utf8
+from airtime.llm.batches import WordCache, byte_planes, from_byte_planes, slices, utf8
 from airtime.session import materialize
 
 #: Bytes of text after which a chunk of whole documents is closed.
 CHUNK_BYTES = 32_000_000
+#: Pieces after which a task starts to forget those it hasn't met for long.
+REMEMBERED_PIECES = 500_000
 #: Unicode white space.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
@@ -76,8 +78,8 @@ def piece_frequencies(docs: DataFrame, buckets: int) -> DataFrame:
         schema = pa.schema([("chunk", pa.string()), ("bucket", pa.int32()), ("pieces", pa.binary()),
                             ("doc_ids", pa.list_(pa.int64())), ("n_bytes", pa.list_(pa.int64())),
                             ("doc_pieces", pa.binary()), ("codes", pa.binary()), ("counts", pa.binary())])
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
+        for part in (part for batch in batches for part in slices(batch, 1)):
+            for doc_id, text in zip(part.column(0).to_pylist(), utf8(part.column(1)), strict=True):
                 own = PIECE.findall(text.decode())
                 for piece in set(own).difference(codes):
                     codes[piece] = len(codes)
@@ -94,21 +96,22 @@ def piece_frequencies(docs: DataFrame, buckets: int) -> DataFrame:
 
 def count_pieces(messages: DataFrame, tokenizer_json: str) -> DataFrame:
     """Answer each message with the token counts of its pieces.  All messages
-    of an owner meet in one task, which counts every distinct piece once."""
+    of an owner meet in one task, which counts every distinct piece once.  Its
+    memory is bounded: where an owner has more distinct pieces than a task
+    remembers, a rare one can be counted again."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, owner, known = tokenizer(tokenizer_json).encode_batch, None, {}
+        encode = tokenizer(tokenizer_json).encode_batch_fast
+        counts = WordCache(lambda pieces: list(map(len, encode([piece.decode() for piece in pieces],
+                                                               add_special_tokens=False))), REMEMBERED_PIECES)
         for batch in batches:
-            answers = []
-            for bucket, data in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-                if bucket != owner:
-                    owner, known = bucket, {}
-                pieces = data.split(BETWEEN)
-                if new := list(set(pieces).difference(known)):
-                    found = encode([piece.decode() for piece in new], add_special_tokens=False)
-                    known.update(zip(new, map(len, found), strict=True))
-                answers.append(byte_planes(np.fromiter(map(known.__getitem__, pieces), "u4", len(pieces))))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(answers, pa.binary())],
-                                             ["chunk", "bucket", "tokens"])
+            for part in slices(batch, 2):
+                answers = []
+                for data in part.column(2).to_pylist():
+                    pieces = data.split(BETWEEN)
+                    known = counts.covering(set(pieces))
+                    answers.append(byte_planes(np.fromiter(map(known.__getitem__, pieces), "u4", len(pieces))))
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(answers, pa.binary())],
+                                                 ["chunk", "bucket", "tokens"])
 
     return (messages.select("chunk", "bucket", "pieces").repartition("bucket").sortWithinPartitions("bucket")
             .mapInArrow(run, "chunk string, bucket int, tokens binary"))

@@ -17,7 +17,10 @@ def test_golomb_codes_come_back(values):
     assert exact_dedup.from_golomb(*exact_dedup.golomb(numbers), len(numbers)).tolist() == sorted(values)
 
 
-def test_equal_texts_share_the_largest_id(docs, nothing, texts):
+@pytest.mark.parametrize("owner_rows", [exact_dedup.OWNER_ROWS, 1])
+def test_equal_texts_share_the_largest_id(docs, nothing, texts, monkeypatch, owner_rows):
+    """Also with more owners than tasks."""
+    monkeypatch.setattr(exact_dedup, "OWNER_ROWS", owner_rows)
     groups = defaultdict(list)
     for doc_id, text in texts.items():
         groups[text.encode().lower()].append(doc_id)

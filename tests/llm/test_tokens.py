@@ -1,6 +1,7 @@
 import zlib
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
@@ -35,7 +36,10 @@ def test_empty_store(spark, nothing, tokenizer_dir, scratch):
     assert token_store.read_token_store(spark, scratch + "/s").count() == 0
 
 
-def test_counts_are_those_of_whole_texts(docs, nothing, texts, tokenizer_dir):
+@pytest.mark.parametrize("remembered", [token_counts.REMEMBERED_PIECES, 3])
+def test_counts_are_those_of_whole_texts(docs, nothing, texts, tokenizer_dir, monkeypatch, remembered):
+    """Also where tasks forget pieces."""
+    monkeypatch.setattr(token_counts, "REMEMBERED_PIECES", remembered)
     file = tokenizer_dir / "byte_bpe_50k.json"
     library = Tokenizer.from_file(str(file))
     found = {row.doc_id: (row.n_bytes, row.n_tokens) for row in token_counts.count_tokens(docs, file.read_text()).collect()}
