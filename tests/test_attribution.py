@@ -12,9 +12,9 @@ from airtime.operators import attribution
 SPOTS = "client_id string, station string, creative string, daypart string, responses decimal(18,4)"
 
 
-def factors(spark, rows):
+def factors(spark, rows, **options):
     spots = spark.createDataFrame([(*row[:4], Decimal(row[4])) for row in rows], SPOTS)
-    return {(r.client_id, r.dimension, r.value): r for r in attribution.response_drivers(spots).collect()}
+    return {(r.client_id, r.dimension, r.value): r for r in attribution.response_drivers(spots, **options).collect()}
 
 
 def test_a_creative_is_not_praised_for_its_stations(spark):
@@ -57,3 +57,18 @@ def test_expected_responses_meet_the_actual_ones(spark):
 
 def test_no_spots_have_no_factors(spark):
     assert factors(spark, []) == {}
+
+
+def test_small_tenants_need_no_rounds_of_jobs(spark, monkeypatch):
+    draw = random.Random(7)
+    rows = [("busy" if i % 5 else "quiet", f"s{draw.randrange(9)}", f"k{draw.randrange(7)}", f"d{draw.randrange(4)}",
+             draw.choice([0, 1, 2, 30])) for i in range(500)]
+    together, spread = attribution.fitted_together, []
+    monkeypatch.setattr(attribution, "fitted_together", lambda cells: spread.append(
+        {row.client_id for row in cells.select("client_id").collect()}) or together(cells))
+    alone = factors(spark, rows)
+    assert spread == []
+    mixed = factors(spark, rows, task_cells=99)
+    assert spread == [{"busy"}]
+    assert {key: (r.spots, r.responses) for key, r in alone.items()} == {key: (r.spots, r.responses) for key, r in mixed.items()}
+    assert {key: r.factor for key, r in alone.items()} == pytest.approx({key: r.factor for key, r in mixed.items()}, rel=1e-6)
