@@ -3,6 +3,8 @@ can be read, and months compared with earlier ones."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,26 +17,45 @@ KEYS = ["station", "creative", "daypart", "day_order"]
 GRAINS = {grain: [key for key in keys if key != "day_name"] for grain, keys in catalog.GRAIN_KEYS.items() if grain != "daily"}
 SUMS = [*catalog.MEASURES, "spot_count"]
 EXACT = "decimal(28,4)"
+#: A tenant with more spots than this is spread over the tasks; a task gets about as many spots.
+TASK_SPOTS = 250_000
+
+
+def by_tenant(spots: DataFrame, work: Callable[[DataFrame], DataFrame], split_by: list[str],
+              task_spots: int = TASK_SPOTS) -> DataFrame:
+    """``work``, which groups within tenants, done on all ``spots``; the result is
+    gathered by ``split_by`` for writing.
+
+    A spot falls into a group of every grain, so shuffling groups moves several
+    rows a spot, at each step again.  Instead the spots of a tenant are brought
+    to one task, where all steps follow without a shuffle.  Tenants too large for
+    a task are shuffled by group."""
+    sizes = spots.groupBy("client_id").count()
+    total, large = sizes.agg(F.sum("count"), F.collect_list(F.when(F.col("count") > task_spots, F.col("client_id")))).first()
+    is_large = F.coalesce(F.col("client_id").isin(large), F.lit(False))
+    tasks = max((total or 0) // task_spots + 1, spots.sparkSession.sparkContext.defaultParallelism)
+    found = work(spots.where(~is_large).repartition(tasks, "client_id"))
+    return found.unionByName(work(spots.where(is_large)).hint("rebalance", *[F.col(name) for name in split_by])) if large else found
 
 
 def sums_by_time(spots: DataFrame, time: str) -> DataFrame:
     """Exact sums of every grain but the daily one, per tenant, key and value
-    of the date column ``time``, from one scan and one shuffle.  Spots without
-    an air date don't count, nor do unknown dimensions in their own grains."""
+    of the date column ``time``.  Spots without an air date don't count, nor do
+    unknown dimensions in their own grains."""
     rows = spots.where(F.col("air_date").isNotNull()).withColumn("day_order", dates.day_order(F.col("air_date")))
-    columns = ["client_id", time, *KEYS]
-    sets = [[F.col(name) for name in ["client_id", time, *keys]] for keys in GRAINS.values()]
-    found = rows.groupingSets(sets, *[F.col(name) for name in columns]).agg(
-        *[F.sum(name).cast(EXACT).alias(name) for name in catalog.MEASURES], F.count("*").alias("spot_count"),
-        F.grouping_id().alias("rolled_up"))
-    grain, known = F.lit(None).cast("string"), F.lit(True)
-    for name, keys in GRAINS.items():
-        bits = sum(1 << (len(columns) - 1 - at) for at, column in enumerate(columns)
-                   if column not in ("client_id", time, *keys))
-        grain = F.when(F.col("rolled_up") == bits, name).otherwise(grain)
-        for dimension in KNOWN_DIMENSIONS.get(name, []):
-            known = known & ((F.col("rolled_up") != bits) | is_known(F.col(dimension)))
-    return found.where(known).select("client_id", grain.alias("grain"), *KEYS, time, *SUMS)
+    types = dict(rows.dtypes)
+
+    def place(grain: str, keys: list[str]) -> Column:
+        known = F.lit(True)
+        for dimension in KNOWN_DIMENSIONS.get(grain, []):
+            known = known & is_known(F.col(dimension))
+        return F.when(known, F.struct(F.lit(grain).alias("grain"), *[
+            (F.col(key) if key in keys else F.lit(None).cast(types[key])).alias(key) for key in KEYS]))
+
+    places = F.explode(F.array(*[place(grain, keys) for grain, keys in GRAINS.items()])).alias("place")
+    return rows.select("client_id", time, *catalog.MEASURES, places).where("place is not null").select(
+        "client_id", "place.*", time, *catalog.MEASURES).groupBy("client_id", "grain", *KEYS, time).agg(
+        *[F.sum(name).cast(EXACT).alias(name) for name in catalog.MEASURES], F.count("*").alias("spot_count"))
 
 
 def running_totals(spots: DataFrame) -> DataFrame:

@@ -72,6 +72,16 @@ def test_months_are_compared_with_earlier_ones(spark):
         ("2025-01", 2.0, 1, None, 15.0, 2)]
 
 
+@pytest.mark.parametrize("work", [periods.running_totals, periods.month_comparison])
+def test_tenants_are_grouped_where_their_spots_are(clean, work, capsys):
+    spots = clean.withColumn("month", F.trunc("air_date", "month"))
+    for task_spots, shuffles in ((1000, 1), (106, None)):
+        found = periods.by_tenant(spots, work, ["client_id"], task_spots)
+        found.explain()
+        assert shuffles in (None, capsys.readouterr().out.count("Exchange hashpartitioning"))
+        assert exactly(found) == exactly(work(spots)) != Counter()
+
+
 def test_one_month_is_read_alone(spark, raw, clean, scratch):
     raw.write.parquet(scratch + "/spot_logs.parquet")
     path = spot_plans.store_typed_spots(spark, scratch, scratch + "/typed")
