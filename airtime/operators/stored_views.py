@@ -12,7 +12,7 @@ be repeated."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime import catalog
@@ -27,6 +27,11 @@ RECORD = ("run_at timestamp, grain string, new_spots bigint, added_rows bigint,
           "stored_spend decimal(38,4), changes string")
 
 
+def slice_number() -> Column:
+    """The slice of a row's tenant."""
+    return F.pmod(F.xxhash64("client_id"), F.lit(SLICES)).cast("int")
+
+
 def records(spark: SparkSession, store: str) -> DataFrame:
     """One row per finished run and grain."""
     runs = [path for path in storage.subfolders(spark, f"{store}/runs") if storage.is_complete(spark, path)]
@@ -85,7 +90,7 @@ def refresh(spark: SparkSession, spots: DataFrame, store: str, moment: int) -> N
     time = lambda micros: F.timestamp_micros(F.lit(micros))
     new = spots.where(F.col("ingested_at") <= time(moment))
     new = new if last is None else new.where(F.col("ingested_at") > time(last))
-    number = F.pmod(F.xxhash64("client_id"), F.lit(SLICES)).cast("int")
+    number = slice_number()
     touched = {row.slice: row.n for row in new.groupBy(number.alias("slice")).agg(F.count("*").alias("n")).collect()}
     changes, changed = None, {}
     if touched:

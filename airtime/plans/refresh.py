@@ -38,6 +38,12 @@ def refresh_rollup_views(spark: SparkSession, base: str, views_dir: str | None =
     return publish_views(spark, table, views_dir or run_folder(spark, "rollup_views"))
 
 
+def write_slices(table: DataFrame, views_dir: str) -> str:
+    """Store views split into slices of tenants, so that the number of files
+    doesn't grow with the tenants; returns the new version's folder."""
+    return storage.write_version(table.withColumn("slice", stored_views.slice_number()), views_dir, partition_by=["slice"])
+
+
 def incremental_rollup_refresh(spark: SparkSession, base: str, t1: str = DEFAULT_REFRESH_FROM,
                                t2: str = DEFAULT_REFRESH_TO) -> DataFrame:
     """Store the exact views as of ``t1``, then refresh only the groups
@@ -48,15 +54,13 @@ def incremental_rollup_refresh(spark: SparkSession, base: str, t1: str = DEFAULT
     arrived = F.col("ingested_at")
     views_dir = run_folder(spark, "rollup_views_exact")
     exact_t1 = rollups.all_rollups(spots.where(arrived <= F.lit(t1).cast("timestamp")), exact=True)
-    stored = storage.read_back(spark, storage.write_version(exact_t1, views_dir,
-                                                partition_by=["client_id", "grain"]), exact_t1)
+    stored = storage.read_back(spark, write_slices(exact_t1, views_dir), exact_t1)
     new = spots.where((arrived > F.lit(t1).cast("timestamp")) &
                       (arrived <= F.lit(t2).cast("timestamp")))
     touched = views.refresh_touched(stored, new)
     changed = storage.read_back(spark, storage.write_version(touched, run_folder(spark, "rollup_view_changes")),
                     touched)
-    storage.write_version(views.merge_views(stored, changed), views_dir,
-                          partition_by=["client_id", "grain"])
+    write_slices(views.merge_views(stored, changed), views_dir)
     return views.as_reported(changed)
 
 

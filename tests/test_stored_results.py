@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtime.operators import cleaning, config_store, extracts, names, periods, reconciliation, reports, rollups, stored_views, views
-from airtime.plans import imports
+from airtime.plans import imports, refresh
 from airtime.plans import reports as report_plans
 from airtime.plans import spots as spot_plans
 from airtime.sources import storage
@@ -110,6 +110,13 @@ def test_stored_views_equal_a_rebuild_after_every_run(spark, clean, scratch):
     assert exactly(stored_views.records(spark, scratch)) == before
 
 
+def test_view_files_do_not_grow_with_tenants(spark, scratch):
+    rows = spark.range(300).selectExpr("cast(id as string) as client_id", "id as n")
+    path = Path(refresh.write_slices(rows, scratch))
+    assert len(list(path.glob("by_slice=*"))) <= stored_views.SLICES
+    assert exactly(storage.read_back(spark, str(path), rows)) == exactly(rows)
+
+
 def test_an_interrupted_refresh_is_repeated(spark, clean, scratch, monkeypatch):
     moment = int(dt.datetime(2024, 2, 20, tzinfo=UTC).timestamp() * 1e6)
     write = storage.write_version
