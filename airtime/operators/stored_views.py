@@ -1,35 +1,47 @@
 """Report views that are kept from run to run.
 
-A store has a folder of changes per run: the new version of every view row
-that the run's spots touched, split into slices of tenants.  The newest
-version of a row counts; rows that no spot touched stay where they were
-written.  A run reads the new spots and the slices that they fall in.
+A store has a table of changes: for each run the new version of every view row
+that the run's spots touched.  The newest version of a row counts; rows that no
+spot touched stay where they were written.  A run reads the new spots and the
+slices of tenants that they fall in.
+
+The table is bucketed by tenant, so that stored rows are read where they are
+needed.  Only the rollups of new spots are shuffled, however large the views are.
 
 A run is finished once its record is written, which comes last.  It holds the
-run's moment, the folder of its changes and the size of each grain's views.
+run's moment, the name of its changes and the size of each grain's views.
 Changes without a record are never read, so a run that was cut off can simply
 be repeated."""
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime import catalog
-from airtime.operators.rollups import all_rollups
+from airtime.operators.rollups import all_rollups, weekday_name
 from airtime.operators.views import VIEW_KEYS
 from airtime.sources import storage
 
 SLICES = 64
 EXACT = "decimal(28,4)"
-FACTS = ["day_name", *catalog.MEASURES, "spot_count", "earliest_date", "latest_date"]
+SUMMED = [*catalog.MEASURES, "spot_count"]
+STORED = [*SUMMED, "earliest_date", "latest_date"]
+FACTS = ["day_name", *STORED]
+CHANGES = {"client_id": "string", "grain": "string", "station": "string", "creative": "string", "daypart": "string",
+           "day_order": "int", "air_date": "date", **{name: EXACT for name in catalog.MEASURES}, "spot_count": "bigint",
+           "earliest_date": "date", "latest_date": "date", "replaced": "boolean", "spend_before": EXACT, "slice": "int",
+           "moment": "bigint", "changes": "string"}
 RECORD = ("run_at timestamp, grain string, new_spots bigint, added_rows bigint, replaced_rows bigint, stored_rows bigint, "
           "stored_spend decimal(38,4), changes string")
 
 
 def slice_number() -> Column:
-    """The slice of a row's tenant."""
-    return F.pmod(F.xxhash64("client_id"), F.lit(SLICES)).cast("int")
+    """The slice of a row's tenant, which is also its bucket."""
+    return F.pmod(F.hash("client_id"), F.lit(SLICES)).cast("int")
 
 
 def records(spark: SparkSession, store: str) -> DataFrame:
@@ -38,40 +50,46 @@ def records(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(RECORD).parquet(*runs) if runs else spark.createDataFrame([], RECORD)
 
 
-def change_folders(spark: SparkSession, store: str) -> list[str]:
-    """The folders with the changes of finished runs, oldest first."""
-    rows = records(spark, store).select("run_at", "changes").distinct().collect()
-    return [row.changes for row in sorted(rows) if row.changes]
+def change_names(spark: SparkSession, store: str) -> list[str]:
+    """The names of the changes that finished runs made."""
+    return [row.changes for row in records(spark, store).select("changes").distinct().collect() if row.changes]
 
 
-def newest_rows(layers: list[DataFrame]) -> DataFrame:
-    """The newest version of each view row; later layers are newer."""
-    rows = None
-    for number, layer in enumerate(layers):
-        own = layer.withColumn("layer", F.lit(number))
-        rows = own if rows is None else rows.unionByName(own)
-    found = rows.groupBy(*VIEW_KEYS).agg(F.max_by(F.struct(*FACTS), "layer").alias("row"))
-    return found.select(*VIEW_KEYS, "row.*")
+def change_table(spark: SparkSession, store: str) -> str:
+    """The name under which the session knows the store's table of changes."""
+    path = storage.qualified(spark, f"{store}/changes")
+    name = "stored_views_" + hashlib.sha256(path.encode()).hexdigest()[:24]
+    if not spark.catalog.tableExists(name):
+        columns = ", ".join(f"{column} {kind}" for column, kind in CHANGES.items())
+        place = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (moment, changes) "
+                  f"CLUSTERED BY (client_id) INTO {SLICES} BUCKETS LOCATION '{place}'")
+    if storage.is_folder(spark, path):
+        spark.catalog.recoverPartitions(name)
+    return name
 
 
 def read_views(spark: SparkSession, store: str, slices: list[int] | None = None) -> DataFrame | None:
     """The stored views (exact sums), of some slices if given; None before the
     first run with spots."""
-    layers = [spark.read.parquet(folder) for folder in change_folders(spark, store)]
-    if slices is not None:
-        layers = [layer.where(F.col("by_slice").isin(slices)) for layer in layers]
-    return newest_rows([layer.select(*VIEW_KEYS, *FACTS) for layer in layers]) if layers else None
+    finished = change_names(spark, store)
+    if not finished:
+        return None
+    rows = spark.table(change_table(spark, store)).where(F.col("changes").isin(finished))
+    rows = rows if slices is None else rows.where(F.col("slice").isin(slices))
+    newest = rows.groupBy(*VIEW_KEYS).agg(*[F.max_by(name, "moment").alias(name) for name in STORED])
+    return newest.select(*VIEW_KEYS, weekday_name(F.col("day_order")).alias("day_name"), *STORED)
 
 
 def changed_rows(new: DataFrame, old: DataFrame | None) -> DataFrame:
     """View rows that the rollups ``new`` touch, with ``old`` rows of the same
     keys added in, and what was stored for them before."""
-    rows = new.withColumn("stored", F.lit(False))
+    columns = [*VIEW_KEYS, *STORED]
+    rows = new.select(*columns, F.lit(False).alias("stored")).repartition(SLICES, "client_id")
     if old is not None:
-        rows = rows.unionByName(old.withColumn("stored", F.lit(True)))
-    sums = [F.sum(name).cast(EXACT).alias(name) for name in catalog.MEASURES]
+        rows = rows.unionByName(old.select(*columns, F.lit(True).alias("stored")))
     merged = rows.groupBy(*VIEW_KEYS).agg(
-        F.max("day_name").alias("day_name"), *sums, F.sum("spot_count").alias("spot_count"),
+        *[F.sum(name).cast(CHANGES[name]).alias(name) for name in SUMMED],
         F.min("earliest_date").alias("earliest_date"), F.max("latest_date").alias("latest_date"),
         F.bool_or("stored").alias("replaced"), F.bool_and("stored").alias("untouched"),
         F.coalesce(F.sum(F.when(F.col("stored"), F.col("spend"))), F.lit(0)).cast(EXACT).alias("spend_before"))
@@ -94,10 +112,11 @@ def refresh(spark: SparkSession, spots: DataFrame, store: str, moment: int) -> N
     touched = {row.slice: row.n for row in new.groupBy(number.alias("slice")).agg(F.count("*").alias("n")).collect()}
     changes, changed = None, {}
     if touched:
-        fresh = all_rollups(new, exact=True).select(*VIEW_KEYS, *FACTS)
-        rows = changed_rows(fresh, read_views(spark, store, sorted(touched)))
-        changes = storage.write_version(rows.withColumn("slice", number), f"{store}/changes", partition_by=["slice"])
-        changed = {row.grain: row for row in spark.read.parquet(changes).groupBy("grain").agg(
+        rows = changed_rows(all_rollups(new, exact=True), read_views(spark, store, sorted(touched)))
+        changes, table = uuid.uuid4().hex, change_table(spark, store)
+        rows.withColumns({"slice": number, "moment": F.lit(moment).cast("bigint"), "changes": F.lit(changes)}).select(
+            *CHANGES).write.insertInto(table)
+        changed = {row.grain: row for row in spark.table(table).where(F.col("changes") == changes).groupBy("grain").agg(
             F.count_if(~F.col("replaced")).alias("added"), F.count_if("replaced").alias("replaced"),
             F.sum(F.col("spend") - F.col("spend_before")).alias("spend")).collect()}
     found = []

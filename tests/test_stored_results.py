@@ -110,6 +110,15 @@ def test_stored_views_equal_a_rebuild_after_every_run(spark, clean, scratch):
     assert exactly(stored_views.records(spark, scratch)) == before
 
 
+def test_stored_rows_are_not_shuffled(spark, clean, scratch, capsys):
+    moment = int(dt.datetime(2024, 2, 9, tzinfo=UTC).timestamp() * 1e6)
+    stored_views.refresh(spark, clean, scratch, moment)
+    new = spark.createDataFrame(rollups.all_rollups(clean, exact=True).collect(), rollups.all_rollups(clean, exact=True).schema)
+    capsys.readouterr()
+    stored_views.changed_rows(new, stored_views.read_views(spark, scratch)).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_view_files_do_not_grow_with_tenants(spark, scratch):
     rows = spark.range(300).selectExpr("cast(id as string) as client_id", "id as n")
     path = Path(refresh.write_slices(rows, scratch))
