@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from airtime import catalog
 from airtime.operators import (cleaning, config_store, documents, layouts, reports, rollups, stored_views,
                                uploads, views)
-from airtime.session import run_folder
+from airtime.session import materialize, run_folder
 from airtime.sources import storage, tables
 
 # Window of arrivals that ``incremental_rollup_refresh`` applies when none
@@ -105,8 +105,8 @@ def nightly_report_refresh(spark: SparkSession, base: str) -> DataFrame:
     shape = ["client_id", "air_date", "station", "creative", "daypart", *catalog.MEASURES]
     spots = (storage.read_back(spark, clean_path, delivered).select(*shape)
              .unionByName(storage.read_back(spark, upload_path, uploaded).select(*shape)))
-    rollup_table = publish_views(spark, rollups.all_rollups(spots),
-                                 run_folder(spark, "rollup_views"))
+    views_table = rollups.all_rollups(spots)
+    rollup_table = storage.read_back(spark, write_slices(views_table, run_folder(spark, "rollup_views")), views_table)
     configs = config_store.reset_configs(
         config_store.merge_configs(tables.dashboard_configs(spark, base),
                                    tables.config_changes(spark, base)),
@@ -115,8 +115,8 @@ def nightly_report_refresh(spark: SparkSession, base: str) -> DataFrame:
     configs = spark.read.parquet(config_path)
     docs = documents.report_documents(rollup_table)
     docs.write.partitionBy("client_id").text(run_folder(spark, "report_documents"))
-    entries = layouts.visible_module_entries(
-        layouts.resolve_layouts(tables.tenants(spark, base), configs))
+    entries = materialize(layouts.visible_module_entries(
+        layouts.resolve_layouts(tables.tenants(spark, base), configs)))
     report = reports.configured_report(rollup_table, entries)
     path = storage.write_version(report, run_folder(spark, "configured_reports"),
                                  partition_by=["client_id"])
