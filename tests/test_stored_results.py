@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from airtime.operators import cleaning, config_store, extracts, names, periods, reconciliation, reports, rollups, stored_views, views
+from airtime.operators import cleaning, config_store, extracts, layouts, names, periods, reconciliation, reports, rollups, stored_views, views
 from airtime.plans import imports, refresh
 from airtime.plans import reports as report_plans
 from airtime.plans import spots as spot_plans
@@ -206,6 +206,14 @@ def test_heat_maps_are_sorted_by_their_first_metric(spark):
         ("dailyChart", day, "spend"): 1, ("dailyChart", day + dt.timedelta(1), "spend"): 2, ("kpis", "roas", "roas"): 2, ("kpis", "cpr", "cpr"): 1}
 
 
+def test_dashboard_rows_are_placed_before_they_are_split(spark, clean):
+    saved = spark.createDataFrame([("acme", None), ("beta", None)], "client_id string, layout_json string")
+    entries = layouts.visible_module_entries(layouts.with_default(saved))
+    table = rollups.all_rollups(clean)
+    placed = reports.displayed_report(reports.report_rows(table, entries))
+    assert exactly(placed) == exactly(reports.displayed_report(reports.configured_report(table, entries))) != Counter()
+
+
 def test_empty_and_missing_names_stay_apart(spark, scratch):
     rows = spark.createDataFrame([("", 1), (None, 2), ("007", 3)], "client_id string, n int")
     path = storage.write_version(rows, scratch, partition_by=["client_id"])
